@@ -177,3 +177,12 @@ def sma_cross(df: DataFrame) -> DataFrame:
     return df.withColumn(
         "sma_cross_20_50", F.when(F.col("sma_20") > F.col("sma_50"), 1).otherwise(-1)
     )
+
+
+def trend_levels_sma(bars: DataFrame, periods: Sequence[int], keys: Sequence[str] = ("symbol",)) -> DataFrame:
+    """Only the chosen n-row means of close, named ``sma_n``."""
+    w = series_window(keys)
+    df = bars
+    for n in periods:
+        df = df.withColumn(f"sma_{n}", roll(F.avg, "close", n, w))
+    return df

@@ -25,7 +25,7 @@ def reference_sql(name: str) -> str | None:
         shared = f.read().strip().rstrip(";")
     with open(path) as f:
         body = f.read().strip().rstrip(";")
-    return f"WITH {shared}\nSELECT * FROM (\n{body}\n) AS result"
+    return f"WITH RECURSIVE {shared}\nSELECT * FROM (\n{body}\n) AS result"
 
 
 def reference_sql_names() -> list[str]:

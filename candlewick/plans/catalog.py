@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from candlewick.plans import bars
+from candlewick.plans import bars, indicators
 
 JOBS = {
     "bars_current": bars.bars_current,
@@ -16,6 +16,17 @@ JOBS = {
     "market_overview": bars.market_overview,
     "market_correlation": bars.market_correlation,
     "market_wide": bars.market_wide,
+    "base_features": indicators.base_features,
+    "bollinger": indicators.bollinger,
+    "stochastic_williams": indicators.stochastic_williams,
+    "volume_indicators": indicators.volume_indicators,
+    "trend_levels": indicators.trend_levels,
+    "ema": indicators.ema,
+    "macd": indicators.macd,
+    "rsi": indicators.rsi,
+    "atr": indicators.atr,
+    "signal_indicators": indicators.signal_indicators,
+    "indicator_snapshot": indicators.indicator_snapshot,
 }
 
 # Key columns of each job's result, used to compare results independent of order.
@@ -31,4 +42,15 @@ KEYS = {
     "market_overview": ("symbol",),
     "market_correlation": ("symbol_a", "symbol_b"),
     "market_wide": ("ts",),
+    "base_features": ("symbol", "ts"),
+    "bollinger": ("symbol", "ts"),
+    "stochastic_williams": ("symbol", "ts"),
+    "volume_indicators": ("symbol", "ts"),
+    "trend_levels": ("symbol", "ts"),
+    "ema": ("symbol", "ts"),
+    "macd": ("symbol", "ts"),
+    "rsi": ("symbol", "ts"),
+    "atr": ("symbol", "ts"),
+    "signal_indicators": ("symbol", "ts"),
+    "indicator_snapshot": ("symbol", "ts"),
 }

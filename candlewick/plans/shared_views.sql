@@ -43,3 +43,63 @@ stored_features AS (
     FROM feature_writes WHERE feature_value IS NOT NULL AND NOT isnan(feature_value)
   ) WHERE pick = 1
 )
+,
+-- indicator_states: EMA, MACD, RSI and ATR recurrences per hourly series, row by row.
+rec_input AS (
+  SELECT symbol, ts, rn, high, low, close,
+         close - lag(close) OVER (PARTITION BY symbol ORDER BY ts) AS d,
+         CASE WHEN rn = 1 THEN high - low
+              ELSE greatest(high - low, abs(high - lag(close) OVER (PARTITION BY symbol ORDER BY ts)),
+                            abs(low - lag(close) OVER (PARTITION BY symbol ORDER BY ts))) END AS tr
+  FROM hourly_bars
+),
+rec_steps AS (
+  SELECT symbol, rn, ts, close, tr,
+         close AS e12, close AS e26, close AS e50, close AS e100,
+         0.0::DOUBLE AS g14, 0.0::DOUBLE AS l14, 0.0::DOUBLE AS g21, 0.0::DOUBLE AS l21,
+         coalesce(tr, 0.0) AS tr_sum, CASE WHEN tr IS NULL THEN 0 ELSE 1 END AS tr_n,
+         CAST(NULL AS DOUBLE) AS atr_state
+  FROM rec_input WHERE rn = 1
+  UNION ALL
+  SELECT n.symbol, n.rn, n.ts, n.close, n.tr,
+         CASE WHEN n.close IS NULL THEN r.e12 WHEN r.e12 IS NULL THEN n.close ELSE (1 - 2/13) * r.e12 + (2/13) * n.close END,
+         CASE WHEN n.close IS NULL THEN r.e26 WHEN r.e26 IS NULL THEN n.close ELSE (1 - 2/27) * r.e26 + (2/27) * n.close END,
+         CASE WHEN n.close IS NULL THEN r.e50 WHEN r.e50 IS NULL THEN n.close ELSE (1 - 2/51) * r.e50 + (2/51) * n.close END,
+         CASE WHEN n.close IS NULL THEN r.e100 WHEN r.e100 IS NULL THEN n.close ELSE (1 - 2/101) * r.e100 + (2/101) * n.close END,
+         CASE WHEN n.d IS NULL THEN r.g14 ELSE (1 - 1/14) * r.g14 + greatest(n.d, 0) / 14 END,
+         CASE WHEN n.d IS NULL THEN r.l14 ELSE (1 - 1/14) * r.l14 + greatest(-n.d, 0) / 14 END,
+         CASE WHEN n.d IS NULL THEN r.g21 ELSE (1 - 1/21) * r.g21 + greatest(n.d, 0) / 21 END,
+         CASE WHEN n.d IS NULL THEN r.l21 ELSE (1 - 1/21) * r.l21 + greatest(-n.d, 0) / 21 END,
+         r.tr_sum + coalesce(n.tr, 0.0), r.tr_n + CASE WHEN n.tr IS NULL THEN 0 ELSE 1 END,
+         CASE WHEN n.rn < 14 THEN NULL
+              WHEN n.rn = 14 THEN (r.tr_sum + coalesce(n.tr, 0.0)) / nullif(r.tr_n + CASE WHEN n.tr IS NULL THEN 0 ELSE 1 END, 0)
+              WHEN n.tr IS NULL THEN r.atr_state
+              ELSE (13 * r.atr_state + n.tr) / 14 END
+  FROM rec_steps r
+  JOIN rec_input n ON n.symbol = r.symbol AND n.rn = r.rn + 1
+),
+macd_line AS (
+  SELECT symbol, rn, CASE WHEN rn >= 26 AND close IS NOT NULL THEN e12 - e26 END AS m FROM rec_steps
+),
+signal_steps AS (
+  SELECT symbol, rn, m AS sig, CASE WHEN m IS NULL THEN 0 ELSE 1 END AS seen
+  FROM macd_line WHERE rn = 1
+  UNION ALL
+  SELECT n.symbol, n.rn,
+         CASE WHEN n.m IS NULL THEN r.sig WHEN r.sig IS NULL THEN n.m ELSE 0.8 * r.sig + 0.2 * n.m END,
+         r.seen + CASE WHEN n.m IS NULL THEN 0 ELSE 1 END
+  FROM signal_steps r JOIN macd_line n ON n.symbol = r.symbol AND n.rn = r.rn + 1
+),
+indicator_states AS (
+  SELECT s.symbol, s.ts, s.rn, s.close, s.tr AS true_range,
+         CASE WHEN s.rn >= 12 AND s.close IS NOT NULL THEN e12 END AS ema_12,
+         CASE WHEN s.rn >= 26 AND s.close IS NOT NULL THEN e26 END AS ema_26,
+         CASE WHEN s.rn >= 50 AND s.close IS NOT NULL THEN e50 END AS ema_50,
+         CASE WHEN s.rn >= 100 AND s.close IS NOT NULL THEN e100 END AS ema_100,
+         CASE WHEN s.rn >= 26 AND s.close IS NOT NULL THEN e12 - e26 END AS macd,
+         CASE WHEN s.rn >= 26 AND s.close IS NOT NULL AND g.seen >= 9 THEN g.sig END AS macd_signal,
+         CASE WHEN s.rn < 14 THEN NULL WHEN l14 = 0 THEN 100.0 ELSE 100 - 100 / (1 + g14 / l14) END AS rsi_14,
+         CASE WHEN s.rn < 21 THEN NULL WHEN l21 = 0 THEN 100.0 ELSE 100 - 100 / (1 + g21 / l21) END AS rsi_21,
+         CASE WHEN s.tr IS NULL THEN NULL WHEN s.rn < 14 THEN 0.0 ELSE atr_state END AS atr
+  FROM rec_steps s JOIN signal_steps g ON g.symbol = s.symbol AND g.rn = s.rn
+)
