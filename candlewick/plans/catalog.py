@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from candlewick.plans import bars, indicators
+from candlewick.plans import bars, indicators, patterns, quality
 
 JOBS = {
     "bars_current": bars.bars_current,
@@ -27,6 +27,20 @@ JOBS = {
     "atr": indicators.atr,
     "signal_indicators": indicators.signal_indicators,
     "indicator_snapshot": indicators.indicator_snapshot,
+    "doji_patterns": patterns.doji_patterns,
+    "hammer_patterns": patterns.hammer_patterns,
+    "marubozu_patterns": patterns.marubozu_patterns,
+    "two_bar_patterns": patterns.two_bar_patterns,
+    "three_bar_patterns": patterns.three_bar_patterns,
+    "all_patterns": patterns.all_patterns,
+    "pattern_summary": patterns.pattern_summary,
+    "pattern_views": patterns.pattern_views,
+    "quality_gate": quality.quality_gate,
+    "clean_bars": quality.clean_bars,
+    "cap_volume_approx": quality.cap_volume_approx,
+    "series_metadata": quality.series_metadata,
+    "bar_file_catalog": quality.bar_file_catalog,
+    "symbol_resolve": quality.symbol_resolve,
 }
 
 # Key columns of each job's result, used to compare results independent of order.
@@ -53,4 +67,18 @@ KEYS = {
     "atr": ("symbol", "ts"),
     "signal_indicators": ("symbol", "ts"),
     "indicator_snapshot": ("symbol", "ts"),
+    "doji_patterns": ("symbol", "ts"),
+    "hammer_patterns": ("symbol", "ts"),
+    "marubozu_patterns": ("symbol", "ts"),
+    "two_bar_patterns": ("symbol", "ts"),
+    "three_bar_patterns": ("symbol", "ts"),
+    "all_patterns": ("symbol", "ts"),
+    "pattern_summary": ("symbol", "pattern"),
+    "pattern_views": ("symbol", "ts"),
+    "quality_gate": ("batch_id",),
+    "clean_bars": ("symbol", "bar_interval", "ts"),
+    "cap_volume_approx": ("symbol", "bar_interval", "ts"),
+    "series_metadata": ("symbol", "bar_interval"),
+    "bar_file_catalog": ("batch_id",),
+    "symbol_resolve": ("raw_symbol",),
 }

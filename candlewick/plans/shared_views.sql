@@ -103,3 +103,43 @@ indicator_states AS (
          CASE WHEN s.tr IS NULL THEN NULL WHEN s.rn < 14 THEN 0.0 ELSE atr_state END AS atr
   FROM rec_steps s JOIN signal_steps g ON g.symbol = s.symbol AND g.rn = s.rn
 )
+,
+-- pattern_flags: the 21 candlestick flags of every hourly bar.
+pattern_base AS (
+  SELECT symbol, ts, open, high, low, close, volume,
+         abs(close - open) AS b,
+         high - CASE WHEN open IS NOT NULL AND close IS NOT NULL THEN greatest(open, close) END AS u,
+         CASE WHEN open IS NOT NULL AND close IS NOT NULL THEN least(open, close) END - low AS d,
+         CASE WHEN count(abs(close - open)) OVER w20 = 20 THEN avg(abs(close - open)) OVER w20 END AS a,
+         CASE WHEN count(close) OVER w20 = 20 THEN avg(close) OVER w20 END AS sma20,
+         lag(open) OVER w AS o1, lag(high) OVER w AS h1, lag(low) OVER w AS l1, lag(close) OVER w AS c1,
+         lag(open, 2) OVER w AS o2, lag(close, 2) OVER w AS c2
+  FROM hourly_bars
+  WINDOW w AS (PARTITION BY symbol ORDER BY ts),
+         w20 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+),
+pattern_flags AS (
+  SELECT symbol, ts, open, high, low, close, volume,
+    coalesce(b <= 0.1 * a, false)::INT AS doji,
+    coalesce(b <= 0.1 * a AND high - low > 2 * a, false)::INT AS long_legged_doji,
+    coalesce(b <= 0.1 * a AND u <= 0.1 * a AND d > a, false)::INT AS dragonfly_doji,
+    coalesce(b <= 0.1 * a AND d <= 0.1 * a AND u > a, false)::INT AS gravestone_doji,
+    coalesce(d > 2 * b AND u < 0.5 * b, false)::INT AS hammer,
+    coalesce(d > 2 * b AND u < 0.5 * b AND close < sma20, false)::INT AS hanging_man,
+    coalesce(u > 2 * b AND d < 0.5 * b, false)::INT AS shooting_star,
+    coalesce(u > 2 * b AND d < 0.5 * b AND close < sma20, false)::INT AS inverted_hammer,
+    coalesce(u < 0.1 * b AND d < 0.1 * b, false)::INT AS marubozu,
+    coalesce(u < 0.1 * b AND d < 0.1 * b AND close > open, false)::INT AS bullish_marubozu,
+    coalesce(u < 0.1 * b AND d < 0.1 * b AND close < open, false)::INT AS bearish_marubozu,
+    coalesce(c1 < o1 AND close > open AND open < c1 AND close > o1, false)::INT AS bullish_engulfing,
+    coalesce(c1 > o1 AND close < open AND open > c1 AND close < o1, false)::INT AS bearish_engulfing,
+    coalesce(c1 < o1 AND close > open AND open > c1 AND close < o1, false)::INT AS bullish_harami,
+    coalesce(c1 > o1 AND close < open AND open < c1 AND close > o1, false)::INT AS bearish_harami,
+    coalesce(c1 > o1 AND close < open AND open > h1 AND close < (o1 + c1) / 2, false)::INT AS dark_cloud_cover,
+    coalesce(c1 < o1 AND close > open AND open < l1 AND close > (o1 + c1) / 2, false)::INT AS piercing_pattern,
+    coalesce(c2 < o2 AND abs(c1 - o1) < 0.5 * a AND close > open AND close > (o2 + c2) / 2, false)::INT AS morning_star,
+    coalesce(c2 > o2 AND abs(c1 - o1) < 0.5 * a AND close < open AND close < (o2 + c2) / 2, false)::INT AS evening_star,
+    coalesce(close > open AND c1 > o1 AND c2 > o2 AND open > o1 AND o1 > o2, false)::INT AS three_white_soldiers,
+    coalesce(close < open AND c1 < o1 AND c2 < o2 AND open < o1 AND o1 < o2, false)::INT AS three_black_crows
+  FROM pattern_base
+)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -23,9 +24,14 @@ def normalise(df: pd.DataFrame, keys) -> pd.DataFrame:
     return df.sort_values(list(keys), kind="stable").reset_index(drop=True)
 
 
+def _is_null(x) -> bool:
+    if x is None or x is pd.NaT or x is pd.NA:
+        return True
+    return isinstance(x, (float, np.floating)) and math.isnan(x)
+
+
 def _same(a, b, rtol: float, atol: float) -> bool:
-    a_null = a is None or (isinstance(a, float) and math.isnan(a)) or a is pd.NaT
-    b_null = b is None or (isinstance(b, float) and math.isnan(b)) or b is pd.NaT
+    a_null, b_null = _is_null(a), _is_null(b)
     if a_null or b_null:
         return a_null and b_null
     if isinstance(a, (list, tuple, np.ndarray)) and isinstance(b, (list, tuple, np.ndarray)):
@@ -37,6 +43,8 @@ def _same(a, b, rtol: float, atol: float) -> bool:
         if math.isinf(a) or math.isinf(b):
             return a == b
         return abs(a - b) <= atol + rtol * max(abs(a), abs(b))
+    if isinstance(a, (dt.date, pd.Timestamp)) and isinstance(b, (dt.date, pd.Timestamp)):
+        return pd.Timestamp(a) == pd.Timestamp(b)
     return a == b
 
 
