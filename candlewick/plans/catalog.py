@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from candlewick.plans import bars, indicators, patterns, quality
+from candlewick.plans import bars, indicators, patterns, quality, store
 
 JOBS = {
     "bars_current": bars.bars_current,
@@ -41,6 +41,11 @@ JOBS = {
     "series_metadata": quality.series_metadata,
     "bar_file_catalog": quality.bar_file_catalog,
     "symbol_resolve": quality.symbol_resolve,
+    "features_store": store.features_store,
+    "features_load": store.features_load,
+    "indicators_store": store.indicators_store,
+    "retention": store.retention,
+    "table_stats": store.table_stats,
 }
 
 # Key columns of each job's result, used to compare results independent of order.
@@ -81,4 +86,9 @@ KEYS = {
     "series_metadata": ("symbol", "bar_interval"),
     "bar_file_catalog": ("batch_id",),
     "symbol_resolve": ("raw_symbol",),
+    "features_store": ("symbol", "ts", "feature_name"),
+    "features_load": ("symbol", "ts"),
+    "indicators_store": ("symbol", "ts", "feature_name"),
+    "retention": ("cutoff",),
+    "table_stats": ("bar_rows",),
 }
