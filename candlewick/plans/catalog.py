@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from candlewick.plans import bars, indicators, patterns, quality, store
+from candlewick.plans import bars, fits, indicators, patterns, quality, store
 
 JOBS = {
     "bars_current": bars.bars_current,
@@ -46,6 +46,9 @@ JOBS = {
     "indicators_store": store.indicators_store,
     "retention": store.retention,
     "table_stats": store.table_stats,
+    "fit_results_merge": fits.fit_results_merge,
+    "fit_results_best": fits.fit_results_best,
+    "fit_results_summary": fits.fit_results_summary,
 }
 
 # Key columns of each job's result, used to compare results independent of order.
@@ -91,4 +94,7 @@ KEYS = {
     "indicators_store": ("symbol", "ts", "feature_name"),
     "retention": ("cutoff",),
     "table_stats": ("bar_rows",),
+    "fit_results_merge": ("model_name", "version"),
+    "fit_results_best": ("model_name",),
+    "fit_results_summary": ("model_type",),
 }

@@ -143,3 +143,51 @@ pattern_flags AS (
     coalesce(close < open AND c1 < o1 AND c2 < o2 AND open < o1 AND o1 < o2, false)::INT AS three_black_crows
   FROM pattern_base
 )
+,
+-- merged_fits: one row per (model_name, version), newest record wins, metrics merged per key.
+fit_latest AS (
+  SELECT model_name, version,
+         arg_max_null(model_type, (created_at, result_id)) AS model_type,
+         arg_max_null(symbol, (created_at, result_id)) AS symbol,
+         arg_max_null(description, (created_at, result_id)) AS description,
+         arg_max_null(tags, (created_at, result_id)) AS tags,
+         arg_max_null(hyperparameters, (created_at, result_id)) AS hyperparameters,
+         arg_max_null(training_data_info, (created_at, result_id)) AS training_data_info,
+         max(created_at) AS created_at,
+         arg_max_null(file_size_mb, (created_at, result_id)) AS file_size_mb,
+         arg_max_null(result_id, (created_at, result_id)) AS last_result_id,
+         count(*) AS registrations,
+         min(created_at) AS first_created_at,
+         arg_min_null(result_id, (created_at, result_id)) AS first_result_id
+  FROM fit_results GROUP BY model_name, version
+),
+fit_metric_rows AS (
+  SELECT model_name, version, created_at, result_id, unnest(map_entries(metrics)) AS e FROM fit_results
+),
+fit_metrics AS (
+  SELECT model_name, version, map_from_entries(list({'key': metric, 'value': value} ORDER BY metric)) AS metrics
+  FROM (
+    SELECT model_name, version, e.key AS metric, arg_max(e.value, (created_at, result_id)) AS value
+    FROM fit_metric_rows GROUP BY 1, 2, 3
+  ) GROUP BY 1, 2
+),
+fit_next AS (
+  SELECT model_name,
+         CASE WHEN max(parts) IS NULL THEN '1.0.0'
+              ELSE array_to_string(list_transform(max(parts), lambda p, i: CASE WHEN i = len(max(parts)) THEN p + 1 ELSE p END), '.') END AS next_version
+  FROM (
+    SELECT model_name,
+           CASE WHEN regexp_full_match(version, '[0-9]+(\.[0-9]+)*')
+                THEN list_transform(string_split(version, '.'), lambda x: x::BIGINT) END AS parts
+    FROM fit_results
+  ) GROUP BY model_name
+),
+merged_fits AS (
+  SELECT l.model_name, l.version, l.model_type, l.symbol, l.description, l.tags,
+         coalesce(m.metrics, MAP {}::MAP(VARCHAR, DOUBLE)) AS metrics, l.hyperparameters, l.training_data_info,
+         l.created_at, l.file_size_mb, l.registrations, n.next_version,
+         l.first_created_at, l.first_result_id, l.last_result_id
+  FROM fit_latest l
+  LEFT JOIN fit_metrics m USING (model_name, version)
+  LEFT JOIN fit_next n USING (model_name)
+)

@@ -30,11 +30,26 @@ def _is_null(x) -> bool:
     return isinstance(x, (float, np.floating)) and math.isnan(x)
 
 
+def _as_map(x):
+    if isinstance(x, dict) and set(x) == {"key", "value"} and not isinstance(x["key"], str):
+        return dict(zip(list(x["key"]), list(x["value"])))
+    if isinstance(x, list) and x and all(isinstance(e, tuple) and len(e) == 2 for e in x):
+        return dict(x)
+    return x
+
+
 def _same(a, b, rtol: float, atol: float) -> bool:
-    a_null, b_null = _is_null(a), _is_null(b)
-    if a_null or b_null:
-        return a_null and b_null
+    a, b = _as_map(a), _as_map(b)
     if isinstance(a, (list, tuple, np.ndarray)) and isinstance(b, (list, tuple, np.ndarray)):
+        if len(a) == len(b) == 0:
+            return True
+    if isinstance(a, (list, np.ndarray)) or isinstance(b, (list, np.ndarray)):
+        pass
+    elif _is_null(a) or _is_null(b):
+        return _is_null(a) and _is_null(b)
+    if isinstance(a, (list, tuple, np.ndarray)) or isinstance(b, (list, tuple, np.ndarray)):
+        if _is_null(a) or _is_null(b) or not isinstance(a, (list, tuple, np.ndarray)) or not isinstance(b, (list, tuple, np.ndarray)):
+            return False
         return len(a) == len(b) and all(_same(x, y, rtol, atol) for x, y in zip(a, b))
     if isinstance(a, dict) and isinstance(b, dict):
         return a.keys() == b.keys() and all(_same(a[k], b[k], rtol, atol) for k in a)
