@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from candlewick.plans import bars, fits, indicators, patterns, quality, store
+from candlewick.plans import bars, fits, indicators, patterns, quality, store, strategy
 
 JOBS = {
     "bars_current": bars.bars_current,
@@ -49,6 +49,13 @@ JOBS = {
     "fit_results_merge": fits.fit_results_merge,
     "fit_results_best": fits.fit_results_best,
     "fit_results_summary": fits.fit_results_summary,
+    "signal_pattern": strategy.signal_pattern,
+    "trades": strategy.trades,
+    "position_log": strategy.position_log,
+    "equity_curve": strategy.equity_curve,
+    "drawdown": strategy.drawdown,
+    "return_metrics": strategy.return_metrics,
+    "trade_metrics": strategy.trade_metrics,
 }
 
 # Key columns of each job's result, used to compare results independent of order.
@@ -97,4 +104,11 @@ KEYS = {
     "fit_results_merge": ("model_name", "version"),
     "fit_results_best": ("model_name",),
     "fit_results_summary": ("model_type",),
+    "signal_pattern": ("symbol", "ts"),
+    "trades": ("run_id", "symbol", "trade_no"),
+    "position_log": ("run_id", "symbol", "ts"),
+    "equity_curve": ("run_id", "symbol", "ts"),
+    "drawdown": ("run_id", "symbol", "ts"),
+    "return_metrics": ("run_id", "symbol"),
+    "trade_metrics": ("run_id", "symbol"),
 }
