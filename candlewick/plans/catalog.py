@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from candlewick.plans import bars, fits, indicators, patterns, quality, store, strategy
+from candlewick.plans import bars, features, fits, indicators, patterns, quality, store, strategy
 
 JOBS = {
     "bars_current": bars.bars_current,
@@ -56,6 +56,16 @@ JOBS = {
     "drawdown": strategy.drawdown,
     "return_metrics": strategy.return_metrics,
     "trade_metrics": strategy.trade_metrics,
+    "feature_matrix": features.feature_matrix,
+    "standardize_features": features.standardize_features,
+    "cluster_scores": features.cluster_scores,
+    "cluster_profile": features.cluster_profile,
+    "regime_transitions": features.regime_transitions,
+    "regime_summary": features.regime_summary,
+    "regime_align": features.regime_align,
+    "signal_regime": features.signal_regime,
+    "signal_cluster": features.signal_cluster,
+    "signal_combined": features.signal_combined,
 }
 
 # Key columns of each job's result, used to compare results independent of order.
@@ -111,4 +121,14 @@ KEYS = {
     "drawdown": ("run_id", "symbol", "ts"),
     "return_metrics": ("run_id", "symbol"),
     "trade_metrics": ("run_id", "symbol"),
+    "feature_matrix": ("symbol", "ts", "feature"),
+    "standardize_features": ("symbol", "ts", "feature"),
+    "cluster_scores": ("symbol",),
+    "cluster_profile": ("cluster", "feature"),
+    "regime_transitions": ("from_regime", "to_regime"),
+    "regime_summary": ("regime",),
+    "regime_align": ("symbol", "ts"),
+    "signal_regime": ("symbol", "ts"),
+    "signal_cluster": ("symbol", "ts"),
+    "signal_combined": ("symbol", "ts"),
 }

@@ -265,3 +265,153 @@ supplied_drawdown AS (
     )
   )
 )
+,
+-- all_indicators: every base feature and indicator of every hourly bar.
+ind_a AS (
+  SELECT h.symbol, h.ts, h.rn, h.open, h.high, h.low, h.close, h.volume,
+         h.close / nullif(lag(h.close) OVER w, 0) AS ratio,
+         abs(h.close - h.open) AS body_size,
+         h.high - CASE WHEN h.open IS NOT NULL AND h.close IS NOT NULL THEN greatest(h.open, h.close) END AS upper_shadow,
+         CASE WHEN h.open IS NOT NULL AND h.close IS NOT NULL THEN least(h.open, h.close) END - h.low AS lower_shadow,
+         h.high / nullif(h.low, 0) AS high_low_ratio,
+         h.high - h.low AS price_range,
+         h.close / nullif(lag(h.close, 5) OVER w, 0) - 1 AS momentum_5,
+         h.close / nullif(lag(h.close, 10) OVER w, 0) - 1 AS momentum_10,
+         h.close / nullif(lag(h.close, 20) OVER w, 0) - 1 AS momentum_20,
+         CASE WHEN h.close < lag(h.close) OVER w THEN -h.volume ELSE h.volume END AS signed_volume,
+         (h.high + h.low + h.close) / 3 AS tp
+  FROM hourly_bars h
+  WINDOW w AS (PARTITION BY h.symbol ORDER BY h.ts)
+),
+ind_b AS (
+  SELECT *, ratio - 1 AS ret, CASE WHEN ratio > 0 THEN ln(ratio) END AS log_return,
+    CASE WHEN count(volume) OVER w20 = 20 THEN avg(volume) OVER w20 END AS volume_ma,
+    CASE WHEN count(close) OVER w5 = 5 THEN avg(close) OVER w5 END AS sma_5,
+    CASE WHEN count(close) OVER w10 = 10 THEN avg(close) OVER w10 END AS sma_10,
+    CASE WHEN count(close) OVER w20 = 20 THEN avg(close) OVER w20 END AS sma_20,
+    CASE WHEN count(close) OVER w50 = 50 THEN avg(close) OVER w50 END AS sma_50,
+    CASE WHEN count(close) OVER w100 = 100 THEN avg(close) OVER w100 END AS sma_100,
+    CASE WHEN count(close) OVER w200 = 200 THEN avg(close) OVER w200 END AS sma_200,
+    CASE WHEN count(close) OVER w20 = 20 THEN stddev_pop(close) OVER w20 END AS bb_sd,
+    CASE WHEN count(high) OVER w14 = 14 THEN max(high) OVER w14 END AS hh,
+    CASE WHEN count(low) OVER w14 = 14 THEN min(low) OVER w14 END AS ll,
+    CASE WHEN count(low) OVER w20 = 20 THEN min(low) OVER w20 END AS support_20,
+    CASE WHEN count(high) OVER w20 = 20 THEN max(high) OVER w20 END AS resistance_20,
+    sum(coalesce(signed_volume, 0.0)) OVER (PARTITION BY symbol ORDER BY ts ROWS UNBOUNDED PRECEDING) AS obv,
+    CASE WHEN count(tp * volume) OVER w14 = 14 THEN sum(tp * volume) OVER w14 / nullif(sum(volume) OVER w14, 0) END AS vwap
+  FROM ind_a
+  WINDOW w5 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 4 PRECEDING AND CURRENT ROW),
+         w10 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 9 PRECEDING AND CURRENT ROW),
+         w14 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 13 PRECEDING AND CURRENT ROW),
+         w20 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 19 PRECEDING AND CURRENT ROW),
+         w50 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 49 PRECEDING AND CURRENT ROW),
+         w100 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 99 PRECEDING AND CURRENT ROW),
+         w200 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 199 PRECEDING AND CURRENT ROW)
+),
+ind_c AS (
+  SELECT *,
+    CASE WHEN count(ret) OVER w20 = 20 THEN stddev_samp(ret) OVER w20 END AS volatility,
+    CASE WHEN count(ret) OVER w5 = 5 THEN stddev_samp(ret) OVER w5 END AS volatility_5,
+    CASE WHEN count(ret) OVER w10 = 10 THEN stddev_samp(ret) OVER w10 END AS volatility_10,
+    100 * (close - ll) / nullif(hh - ll, 0) AS stoch_k,
+    -100 * (hh - close) / nullif(hh - ll, 0) AS williams_r
+  FROM ind_b
+  WINDOW w5 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 4 PRECEDING AND CURRENT ROW),
+         w10 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 9 PRECEDING AND CURRENT ROW),
+         w20 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+),
+all_indicators AS (
+  SELECT c.symbol, c.ts, c.open, c.high, c.low, c.close, c.volume,
+    c.ret, c.log_return, c.volatility, c.high_low_ratio, c.body_size, c.upper_shadow, c.lower_shadow,
+    c.volume_ma, c.volume / nullif(c.volume_ma, 0) AS volume_ratio, c.sma_20 AS ma_20, c.sma_50 AS ma_50, c.sma_200 AS ma_200,
+    c.sma_5, c.sma_10, c.sma_20, c.sma_50, c.sma_100, c.sma_200,
+    s.ema_12, s.ema_26, s.ema_50, s.ema_100,
+    CASE WHEN c.sma_20 > c.sma_50 THEN 1 ELSE -1 END AS sma_cross_20_50,
+    CASE WHEN s.ema_12 > s.ema_26 THEN 1 ELSE -1 END AS ema_cross_12_26,
+    s.macd, s.macd_signal, s.macd - s.macd_signal AS macd_histogram,
+    CASE WHEN s.macd > s.macd_signal THEN 1 ELSE -1 END AS macd_cross,
+    s.rsi_14, s.rsi_21,
+    CASE WHEN s.rsi_14 < 30 THEN 1 ELSE 0 END AS rsi_oversold,
+    CASE WHEN s.rsi_14 > 70 THEN 1 ELSE 0 END AS rsi_overbought,
+    CASE WHEN c.rn <= 20 THEN 0
+         WHEN c.close < lag(c.close, 10) OVER w AND s.rsi_14 > lag(s.rsi_14, 10) OVER w AND s.rsi_14 < 40 THEN 1
+         WHEN c.close > lag(c.close, 10) OVER w AND s.rsi_14 < lag(s.rsi_14, 10) OVER w AND s.rsi_14 > 60 THEN -1
+         ELSE 0 END AS rsi_divergence,
+    c.stoch_k,
+    CASE WHEN count(c.stoch_k) OVER w3 = 3 THEN avg(c.stoch_k) OVER w3 END AS stoch_d,
+    c.williams_r,
+    c.sma_20 + 2 * c.bb_sd AS bb_upper, c.sma_20 AS bb_middle, c.sma_20 - 2 * c.bb_sd AS bb_lower,
+    100 * ((c.sma_20 + 2 * c.bb_sd) - (c.sma_20 - 2 * c.bb_sd)) / nullif(c.sma_20, 0) AS bb_width,
+    (c.close - (c.sma_20 - 2 * c.bb_sd)) / nullif((c.sma_20 + 2 * c.bb_sd) - (c.sma_20 - 2 * c.bb_sd), 0) AS bb_position,
+    s.atr, c.obv, c.vwap, c.volume_ma AS volume_sma_20, c.price_range,
+    c.momentum_5, c.momentum_10, c.momentum_20, c.volatility_5, c.volatility_10, c.volatility AS volatility_20,
+    c.support_20, c.resistance_20, abs(c.sma_20 - c.sma_50) / nullif(c.sma_50, 0) AS trend_strength
+  FROM ind_c c JOIN indicator_states s USING (symbol, ts)
+  WINDOW w AS (PARTITION BY c.symbol ORDER BY c.ts),
+         w3 AS (PARTITION BY c.symbol ORDER BY c.ts ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+),
+-- feature_long: the dense feature matrix as (symbol, ts, feature, value).
+ind_long AS (
+  SELECT symbol, ts, feature, value FROM (
+    SELECT symbol, ts, ret::DOUBLE AS ret, log_return::DOUBLE AS log_return, volatility::DOUBLE AS volatility,
+      high_low_ratio::DOUBLE AS high_low_ratio, body_size::DOUBLE AS body_size, upper_shadow::DOUBLE AS upper_shadow,
+      lower_shadow::DOUBLE AS lower_shadow, volume_ma::DOUBLE AS volume_ma, volume_ratio::DOUBLE AS volume_ratio,
+      ma_20::DOUBLE AS ma_20, ma_50::DOUBLE AS ma_50, ma_200::DOUBLE AS ma_200, sma_5::DOUBLE AS sma_5,
+      sma_10::DOUBLE AS sma_10, sma_20::DOUBLE AS sma_20, sma_50::DOUBLE AS sma_50, sma_100::DOUBLE AS sma_100,
+      sma_200::DOUBLE AS sma_200, ema_12::DOUBLE AS ema_12, ema_26::DOUBLE AS ema_26, ema_50::DOUBLE AS ema_50,
+      ema_100::DOUBLE AS ema_100, sma_cross_20_50::DOUBLE AS sma_cross_20_50, ema_cross_12_26::DOUBLE AS ema_cross_12_26,
+      macd::DOUBLE AS macd, macd_signal::DOUBLE AS macd_signal, macd_histogram::DOUBLE AS macd_histogram,
+      macd_cross::DOUBLE AS macd_cross, rsi_14::DOUBLE AS rsi_14, rsi_21::DOUBLE AS rsi_21,
+      rsi_oversold::DOUBLE AS rsi_oversold, rsi_overbought::DOUBLE AS rsi_overbought,
+      rsi_divergence::DOUBLE AS rsi_divergence, stoch_k::DOUBLE AS stoch_k, stoch_d::DOUBLE AS stoch_d,
+      williams_r::DOUBLE AS williams_r, bb_upper::DOUBLE AS bb_upper, bb_middle::DOUBLE AS bb_middle,
+      bb_lower::DOUBLE AS bb_lower, bb_width::DOUBLE AS bb_width, bb_position::DOUBLE AS bb_position,
+      atr::DOUBLE AS atr, obv::DOUBLE AS obv, vwap::DOUBLE AS vwap, volume_sma_20::DOUBLE AS volume_sma_20,
+      price_range::DOUBLE AS price_range, momentum_5::DOUBLE AS momentum_5, momentum_10::DOUBLE AS momentum_10,
+      momentum_20::DOUBLE AS momentum_20, volatility_5::DOUBLE AS volatility_5, volatility_10::DOUBLE AS volatility_10,
+      volatility_20::DOUBLE AS volatility_20, support_20::DOUBLE AS support_20, resistance_20::DOUBLE AS resistance_20,
+      trend_strength::DOUBLE AS trend_strength
+    FROM all_indicators
+  ) UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (symbol, ts))))
+),
+kept_features AS (
+  SELECT feature FROM ind_long GROUP BY feature
+  HAVING count(value) >= 0.5 * (SELECT count(*) FROM all_indicators)
+),
+feature_long AS (
+  SELECT l.symbol, l.ts, l.feature, l.value
+  FROM ind_long l JOIN kept_features USING (feature)
+  WHERE (l.symbol, l.ts) IN (
+    SELECT symbol, ts FROM ind_long JOIN kept_features USING (feature)
+    GROUP BY symbol, ts HAVING count(value) = count(*)
+  )
+),
+-- standardised: chosen groups scaled per symbol, with the rule-based label.
+feature_groups AS (
+  SELECT feature,
+         regexp_matches(upper(feature), 'RSI|STOCH|MOMENTUM|MACD|VOLATILITY|ATR|BB_WIDTH|SMA|EMA|TREND|VOLUME|OBV|VWAP') AS cluster_group,
+         regexp_matches(upper(feature), 'RSI|STOCH|MOMENTUM|MACD|VOLATILITY|ATR|BB_WIDTH|VOLUME|OBV|VWAP|RETURN') OR feature = 'ret' AS regime_group
+  FROM kept_features
+),
+labelled_rows AS (
+  SELECT DISTINCT l.symbol, l.ts,
+         ((CASE WHEN a.ret > 0 THEN 2 ELSE 0 END) + (CASE WHEN a.volume_ratio > 1 THEN 1 ELSE 0 END))::INT AS label,
+         a.ret AS raw_ret, a.volatility AS raw_volatility
+  FROM feature_long l JOIN all_indicators a USING (symbol, ts)
+),
+cluster_standardised AS (
+  SELECT l.symbol, l.ts, l.feature, l.value,
+         CASE WHEN stddev_pop(l.value) OVER p = 0 THEN 0.0 ELSE (l.value - avg(l.value) OVER p) / stddev_pop(l.value) OVER p END AS z,
+         avg(l.value) OVER p AS mean_, stddev_pop(l.value) OVER p AS sd_
+  FROM feature_long l JOIN feature_groups g USING (feature)
+  WHERE g.cluster_group
+  WINDOW p AS (PARTITION BY l.symbol, l.feature)
+),
+regime_standardised AS (
+  SELECT l.symbol, l.ts, l.feature, l.value,
+         CASE WHEN stddev_pop(l.value) OVER p = 0 THEN 0.0 ELSE (l.value - avg(l.value) OVER p) / stddev_pop(l.value) OVER p END AS z,
+         avg(l.value) OVER p AS mean_, stddev_pop(l.value) OVER p AS sd_
+  FROM feature_long l JOIN feature_groups g USING (feature)
+  WHERE g.regime_group
+  WINDOW p AS (PARTITION BY l.symbol, l.feature)
+)
