@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from candlewick.plans import bars, features, fits, indicators, patterns, quality, store, strategy
+from candlewick.plans import bars, features, fits, indicators, models, patterns, quality, store, strategy
 
 JOBS = {
     "bars_current": bars.bars_current,
@@ -66,6 +66,20 @@ JOBS = {
     "signal_regime": features.signal_regime,
     "signal_cluster": features.signal_cluster,
     "signal_combined": features.signal_combined,
+    "signal_regime": features.signal_regime,
+    "kmeans_clusters": models.kmeans_clusters,
+    "kmeans_optimal_k": models.kmeans_optimal_k,
+    "dbscan_clusters": models.dbscan_clusters,
+    "time_segments": models.time_segments,
+    "segment_kmeans": models.segment_kmeans,
+    "pca_projection": models.pca_projection,
+    "regimes_gmm": models.regimes_gmm,
+    "regimes_pca_gmm": models.regimes_pca_gmm,
+    "regime_fit_scores": models.regime_fit_scores,
+    "regime_predict": models.regime_predict,
+    "silhouette_sampled": models.silhouette_sampled,
+    "cluster_comparison": models.cluster_comparison,
+    "segment_dtw_silhouette": models.segment_dtw_silhouette,
 }
 
 # Key columns of each job's result, used to compare results independent of order.
@@ -131,4 +145,18 @@ KEYS = {
     "signal_regime": ("symbol", "ts"),
     "signal_cluster": ("symbol", "ts"),
     "signal_combined": ("symbol", "ts"),
+    "signal_regime": ("symbol", "ts"),
+    "kmeans_clusters": ("symbol", "ts"),
+    "kmeans_optimal_k": ("k",),
+    "dbscan_clusters": ("symbol", "ts"),
+    "time_segments": ("symbol", "start_ts"),
+    "segment_kmeans": ("symbol", "ts"),
+    "pca_projection": ("symbol", "ts"),
+    "regimes_gmm": ("symbol", "ts"),
+    "regimes_pca_gmm": ("symbol", "ts"),
+    "regime_fit_scores": ("k",),
+    "regime_predict": ("symbol", "ts"),
+    "silhouette_sampled": ("points",),
+    "cluster_comparison": ("method",),
+    "segment_dtw_silhouette": ("points",),
 }
