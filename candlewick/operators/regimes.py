@@ -67,13 +67,16 @@ def regime_signal(regime_type_col: Column, bull: str = "bull", bear: str = "bear
 
 def fit_mixture(points: DataFrame, k: int = 4, seed: int = 42, starts: int = 1, column: str = "features"):
     """Best of ``starts`` full-covariance Gaussian mixture fits by log-likelihood."""
-    data = points.select(array_to_vector(column).alias("v"))
+    data = points.select(array_to_vector(column).alias("v")).persist()
     best = None
-    for s in range(starts):
-        model = GaussianMixture(k=k, seed=seed + s, featuresCol="v", probabilityCol="p", predictionCol="c").fit(data)
-        ll = model.summary.logLikelihood
-        if best is None or ll > best[1]:
-            best = (model, ll)
+    try:
+        for s in range(starts):
+            model = GaussianMixture(k=k, seed=seed + s, featuresCol="v", probabilityCol="p", predictionCol="c").fit(data)
+            ll = model.summary.logLikelihood
+            if best is None or ll > best[1]:
+                best = (model, ll)
+    finally:
+        data.unpersist()
     return best
 
 
