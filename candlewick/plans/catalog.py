@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from candlewick.plans import bars, features, fits, indicators, models, patterns, quality, store, strategy
+from candlewick.plans import bars, features, fits, indicators, models, patterns, quality, report, store, strategy
 
 JOBS = {
     "bars_current": bars.bars_current,
@@ -80,6 +80,7 @@ JOBS = {
     "silhouette_sampled": models.silhouette_sampled,
     "cluster_comparison": models.cluster_comparison,
     "segment_dtw_silhouette": models.segment_dtw_silhouette,
+    "strategy_report": report.strategy_report,
 }
 
 # Key columns of each job's result, used to compare results independent of order.
@@ -159,4 +160,5 @@ KEYS = {
     "silhouette_sampled": ("points",),
     "cluster_comparison": ("method",),
     "segment_dtw_silhouette": ("points",),
+    "strategy_report": ("run_id", "symbol"),
 }
