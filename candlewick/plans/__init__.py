@@ -13,6 +13,14 @@ import os
 _HERE = os.path.dirname(os.path.abspath(__file__))
 
 
+def with_shared_views(body: str) -> str:
+    """Prepend the shared bar, indicator and trade definitions to a query."""
+    with open(os.path.join(_HERE, "shared_views.sql")) as f:
+        shared = f.read().strip().rstrip(";")
+    body = body.strip().rstrip(";")
+    return f"WITH RECURSIVE {shared}\nSELECT * FROM (\n{body}\n) AS result"
+
+
 def reference_sql(name: str) -> str | None:
     """DuckDB SQL stating the result of job ``name``, or None if there is none.
 
@@ -21,11 +29,8 @@ def reference_sql(name: str) -> str | None:
     path = os.path.join(_HERE, f"{name}.sql")
     if not os.path.exists(path):
         return None
-    with open(os.path.join(_HERE, "shared_views.sql")) as f:
-        shared = f.read().strip().rstrip(";")
     with open(path) as f:
-        body = f.read().strip().rstrip(";")
-    return f"WITH RECURSIVE {shared}\nSELECT * FROM (\n{body}\n) AS result"
+        return with_shared_views(f.read())
 
 
 def reference_sql_names() -> list[str]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from candlewick.plans import bars, features, fits, indicators, models, patterns, quality, report, store, strategy
+from candlewick.plans import bars, features, fits, indicators, ingest, models, patterns, quality, report, store, strategy
 
 JOBS = {
     "bars_current": bars.bars_current,
@@ -81,6 +81,7 @@ JOBS = {
     "cluster_comparison": models.cluster_comparison,
     "segment_dtw_silhouette": models.segment_dtw_silhouette,
     "strategy_report": report.strategy_report,
+    "bars_csv_export": ingest.bars_csv_export,
 }
 
 # Key columns of each job's result, used to compare results independent of order.
@@ -161,4 +162,5 @@ KEYS = {
     "cluster_comparison": ("method",),
     "segment_dtw_silhouette": ("points",),
     "strategy_report": ("run_id", "symbol"),
+    "bars_csv_export": ("file_name",),
 }

@@ -94,7 +94,12 @@ class StoredTable:
         remove_own_folder(self.spark, staging)
 
     def upsert(self, batch: DataFrame) -> None:
-        """Merge ``batch`` into the table; replaying a batch changes nothing."""
+        """Merge ``batch`` into the table; replaying a batch changes nothing.
+
+        An empty batch leaves the table as it is.
+        """
+        if batch.isEmpty():
+            return
         batch = self.with_partition(batch)
         if self.exists():
             old = self.read()
