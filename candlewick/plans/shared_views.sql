@@ -414,4 +414,50 @@ regime_standardised AS (
   FROM feature_long l JOIN feature_groups g USING (feature)
   WHERE g.regime_group
   WINDOW p AS (PARTITION BY l.symbol, l.feature)
+),
+-- Stored bar table after ingesting every delivered file: files that pass validation are
+-- deduplicated and cleaned within the file, files still holding a null are rejected, and
+-- the newest accepted file by received_at, then batch_id, wins each bar.
+stored_norm AS (
+  SELECT batch_id, file_name, row_in_file, received_at, bar_interval, ts,
+         upper(split_part(file_name, '-', 1)) AS symbol,
+         CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
+         CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
+         CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
+         CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+         CASE WHEN isnan(volume) THEN NULL ELSE volume END AS volume
+  FROM bar_deliveries
+), stored_valid AS (
+  SELECT batch_id FROM stored_norm GROUP BY batch_id
+  HAVING count(*) FILTER (WHERE coalesce(open < 0, false) OR coalesce(high < 0, false) OR coalesce(low < 0, false) OR coalesce(close < 0, false)
+                              OR coalesce(high < greatest(open, close), false) OR coalesce(low > least(open, close), false)) = 0
+), stored_lines AS (
+  SELECT * FROM stored_norm WHERE batch_id IN (SELECT batch_id FROM stored_valid)
+  QUALIFY row_number() OVER (PARTITION BY batch_id, bar_interval, ts ORDER BY row_in_file DESC) = 1
+), stored_kept AS (
+  SELECT * FROM stored_lines
+  WHERE NOT (open IS NULL AND high IS NULL AND low IS NULL AND close IS NULL AND volume IS NULL)
+), stored_filled AS (
+  SELECT batch_id, symbol, bar_interval, ts, received_at,
+         coalesce(open, last_value(open IGNORE NULLS) OVER w) AS open,
+         coalesce(high, last_value(high IGNORE NULLS) OVER w) AS high,
+         coalesce(low, last_value(low IGNORE NULLS) OVER w) AS low,
+         coalesce(close, last_value(close IGNORE NULLS) OVER w) AS close,
+         coalesce(volume, last_value(volume IGNORE NULLS) OVER w) AS volume
+  FROM stored_kept
+  WINDOW w AS (PARTITION BY batch_id ORDER BY ts, row_in_file ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING)
+), stored_q AS (
+  SELECT batch_id, quantile_cont(volume, 0.99) AS q99 FROM stored_filled GROUP BY 1
+), stored_cleaned AS (
+  SELECT f.batch_id, f.symbol, f.bar_interval, f.ts, f.received_at, f.open,
+         greatest(f.open, f.high, f.close) AS high, least(f.open, f.low, f.close) AS low, f.close,
+         CASE WHEN f.volume > 10 * q.q99 THEN q.q99 ELSE f.volume END AS volume
+  FROM stored_filled f JOIN stored_q q USING (batch_id)
+), stored_accepted AS (
+  SELECT * FROM stored_cleaned WHERE batch_id NOT IN (
+    SELECT batch_id FROM stored_cleaned
+    WHERE open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL OR volume IS NULL)
+), stored_bars AS (
+  SELECT symbol, bar_interval, ts, open, high, low, close, volume, batch_id FROM stored_accepted
+  QUALIFY row_number() OVER (PARTITION BY symbol, bar_interval, ts ORDER BY received_at DESC, batch_id DESC) = 1
 )
