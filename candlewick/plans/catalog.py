@@ -25,6 +25,7 @@ JOBS = {
     "macd": indicators.macd,
     "rsi": indicators.rsi,
     "atr": indicators.atr,
+    "all_indicators": indicators.all_indicators,
     "signal_indicators": indicators.signal_indicators,
     "indicator_snapshot": indicators.indicator_snapshot,
     "doji_patterns": patterns.doji_patterns,
@@ -60,13 +61,13 @@ JOBS = {
     "standardize_features": features.standardize_features,
     "cluster_scores": features.cluster_scores,
     "cluster_profile": features.cluster_profile,
+    "regime_profile": features.regime_profile,
     "regime_transitions": features.regime_transitions,
     "regime_summary": features.regime_summary,
     "regime_align": features.regime_align,
     "signal_regime": features.signal_regime,
     "signal_cluster": features.signal_cluster,
     "signal_combined": features.signal_combined,
-    "signal_regime": features.signal_regime,
     "kmeans_clusters": models.kmeans_clusters,
     "kmeans_optimal_k": models.kmeans_optimal_k,
     "dbscan_clusters": models.dbscan_clusters,
@@ -106,6 +107,7 @@ KEYS = {
     "macd": ("symbol", "ts"),
     "rsi": ("symbol", "ts"),
     "atr": ("symbol", "ts"),
+    "all_indicators": ("symbol", "ts"),
     "signal_indicators": ("symbol", "ts"),
     "indicator_snapshot": ("symbol", "ts"),
     "doji_patterns": ("symbol", "ts"),
@@ -141,13 +143,13 @@ KEYS = {
     "standardize_features": ("symbol", "ts", "feature"),
     "cluster_scores": ("symbol",),
     "cluster_profile": ("cluster", "feature"),
+    "regime_profile": ("regime", "feature"),
     "regime_transitions": ("from_regime", "to_regime"),
     "regime_summary": ("regime",),
     "regime_align": ("symbol", "ts"),
     "signal_regime": ("symbol", "ts"),
     "signal_cluster": ("symbol", "ts"),
     "signal_combined": ("symbol", "ts"),
-    "signal_regime": ("symbol", "ts"),
     "kmeans_clusters": ("symbol", "ts"),
     "kmeans_optimal_k": ("k",),
     "dbscan_clusters": ("symbol", "ts"),

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.operators.bars import current_bars, hourly
-from candlewick.session import use_utc
+from candlewick.session import ensure_checkpoint_dir, use_utc
 from candlewick.sources.tables import read_table
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     use_utc(spark)
+    ensure_checkpoint_dir(spark)
     return read_table(spark, data_dir, name)
 
 

@@ -97,6 +97,19 @@ def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.cluster_profile(long)
 
 
+def regime_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stand-in regime and regime feature: size, share, mean, deviation, min, max.
+
+    The same statistics as the cluster profile, over the regime feature groups,
+    so a regime can be read off the features that characterise it.
+    """
+    sc = regime_rows(spark, data_dir)
+    long = sc.rows.select("symbol", "ts", "label", *sc.columns).unpivot(
+        ["symbol", "ts", "label"], sc.columns, "feature", "value"
+    )
+    return C.cluster_profile(long).withColumnRenamed("cluster", "regime")
+
+
 def regime_rows(spark: SparkSession, data_dir: str) -> Scaled:
     return scaled(feature_set(spark, data_dir), FP.REGIME_GROUPS)
 

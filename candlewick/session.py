@@ -22,26 +22,47 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def state_root(spark: SparkSession) -> str:
     """The shared folder for tables and checkpoints this library writes.
 
     The cluster names it in ``spark.checkpoint.dir``. Only a local session with
-    no setting gets a fresh private folder, so tests and notebooks work too.
+    no setting gets a fresh private folder (one per application), so tests and
+    notebooks work too; ``spark.checkpoint.dir`` itself cannot change at run
+    time, so the folder is remembered here and set as the checkpoint folder.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_KEY, None)
     if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    sc = spark.sparkContext
+    if sc.applicationId in _LOCAL_ROOTS:
+        return _LOCAL_ROOTS[sc.applicationId]
+    if not sc.master.startswith("local"):
         raise RuntimeError(
             f"{CHECKPOINT_KEY} is not set; point it at a folder every executor can reach"
         )
     root = tempfile.mkdtemp(prefix="candlewick-state-")
-    spark.conf.set(CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
+    sc.setCheckpointDir(f"{root}/rdd")
+    _LOCAL_ROOTS[sc.applicationId] = root
     return root
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Give ``checkpoint()`` a folder: the configured one, or a private one in a local session.
+
+    A cluster session without ``spark.checkpoint.dir`` is left alone, so jobs
+    that never checkpoint still run there.
+    """
+    if spark.sparkContext.getCheckpointDir():
+        return
+    if spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.master.startswith("local"):
+        state_root(spark)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder under the state root for one run of ``job``.
 
