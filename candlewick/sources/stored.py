@@ -81,9 +81,18 @@ class StoredTable:
             *self.keys, *[F.col(f"_row.{c}").alias(c) for c in values]
         )
 
+    def _write_partitioned(self, df: DataFrame, path: str) -> None:
+        """Write by partition column, with AQE sizing the files of each partition.
+
+        The rebalance hint shuffles rows by partition value so each date is
+        written by few tasks (large dates are split to the advisory size)
+        instead of every task writing a small file into every date.
+        """
+        df.hint("rebalance", self.partition).write.mode("overwrite").partitionBy(self.partition).parquet(path)
+
     def _replace_partitions(self, merged: DataFrame) -> None:
         staging = f"{self.path}__staging/{uuid.uuid4().hex}"
-        merged.write.mode("overwrite").partitionBy(self.partition).parquet(staging)
+        self._write_partitioned(merged, staging)
         staged = self.spark.read.parquet(staging)
         (
             staged.write.mode("overwrite")
@@ -112,6 +121,6 @@ class StoredTable:
         """Rewrite the whole table with only the rows matching ``keep``."""
         kept = self.read().filter(keep)
         staging = f"{self.path}__staging/{uuid.uuid4().hex}"
-        kept.write.mode("overwrite").partitionBy(self.partition).parquet(staging)
+        self._write_partitioned(kept, staging)
         self.spark.read.parquet(staging).write.mode("overwrite").partitionBy(self.partition).parquet(self.path)
         remove_own_folder(self.spark, staging)
