@@ -177,10 +177,11 @@ def equity_curve(series: DataFrame, trades: DataFrame, runs: DataFrame) -> DataF
     return df.select(*SERIES, "ts", value.alias("value"), F.col("close").alias("price"))
 
 
-def drawdown(equity: DataFrame) -> DataFrame:
-    """Drawdown from the running peak of value relative to the first bar.
+def with_drawdown(equity: DataFrame) -> DataFrame:
+    """``equity`` with ``cumulative``, ``running_max`` and ``drawdown`` columns added.
 
-    The first bar has no cumulative value, so the peak starts at bar 2.
+    Cumulative value is relative to the first bar; the first bar has none, so
+    the running peak starts at bar 2.
     """
     w = Window.partitionBy(*SERIES).orderBy("ts")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -189,20 +190,18 @@ def drawdown(equity: DataFrame) -> DataFrame:
         "cumulative", F.when(F.col("_rn") > 1, div(F.col("value"), first))
     )
     df = df.withColumn("running_max", F.max("cumulative").over(running))
-    return df.select(
-        *SERIES,
-        "ts",
-        "cumulative",
-        "running_max",
-        (div(F.col("cumulative"), F.col("running_max")) - 1).alias("drawdown"),
-    )
+    return df.withColumn("drawdown", div(F.col("cumulative"), F.col("running_max")) - 1).drop("_rn")
+
+
+def drawdown(equity: DataFrame) -> DataFrame:
+    """Drawdown of each equity curve from its running peak."""
+    return with_drawdown(equity).select(*SERIES, "ts", "cumulative", "running_max", "drawdown")
 
 
 def return_metrics(equity: DataFrame, trades: DataFrame, runs: DataFrame) -> DataFrame:
     """Per series: final capital, returns, volatility, Sharpe ratio, drawdown, buy-and-hold."""
     w = Window.partitionBy(*SERIES).orderBy("ts")
-    dd = drawdown(equity).select(*SERIES, "ts", "drawdown")
-    df = equity.withColumn("_r", div(F.col("value"), F.lag("value").over(w)) - 1).join(dd, [*SERIES, "ts"])
+    df = with_drawdown(equity).withColumn("_r", div(F.col("value"), F.lag("value").over(w)) - 1)
     per_series = df.groupBy(*SERIES).agg(
         F.count(F.lit(1)).alias("bars"),
         F.stddev_samp("_r").alias("_sd"),

@@ -21,6 +21,24 @@ def bars_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return current(spark, data_dir)
 
 
+def bars_scan(
+    spark: SparkSession, data_dir: str, symbols: list[str] | None = None, interval: str = "1h"
+) -> DataFrame:
+    """Current bars of a set of symbols at one interval, NaN read as null.
+
+    Symbols are matched upper-cased and trimmed. Without a list, every listed
+    asset is read: a semi join with the asset dimension, which Spark broadcasts
+    when it is small. The interval filter reaches the Parquet scan.
+    """
+    bars = current(spark, data_dir).filter(F.col("bar_interval") == interval)
+    if symbols is None:
+        listed = table(spark, data_dir, "assets").filter(F.col("listed")).select("symbol")
+        bars = bars.join(listed, "symbol", "left_semi")
+    else:
+        bars = bars.filter(F.col("symbol").isin(sorted({s.strip().upper() for s in symbols})))
+    return bars.select("symbol", "bar_interval", "ts", *BAR_VALUES)
+
+
 def ticks_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trade feed with each trade once, from its earliest arrival."""
     return B.unique_ticks(table(spark, data_dir, "ticks"))

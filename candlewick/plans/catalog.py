@@ -6,6 +6,7 @@ from candlewick.plans import bars, features, fits, indicators, ingest, models, p
 
 JOBS = {
     "bars_current": bars.bars_current,
+    "bars_scan": bars.bars_scan,
     "ticks_load": bars.ticks_load,
     "bars_from_ticks": bars.bars_from_ticks,
     "bollinger_latest": bars.bollinger_latest,
@@ -88,6 +89,7 @@ JOBS = {
 # Key columns of each job's result, used to compare results independent of order.
 KEYS = {
     "bars_current": ("symbol", "bar_interval", "ts"),
+    "bars_scan": ("symbol", "bar_interval", "ts"),
     "ticks_load": ("tick_id",),
     "bars_from_ticks": ("symbol", "ts"),
     "bollinger_latest": ("symbol",),

@@ -7,6 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from candlewick.operators import store as S
 from candlewick.sources.tables import FEATURE_WRITES
+from candlewick.streaming.files import file_stream
+
 
 
 def start_feature_store(
@@ -14,11 +16,11 @@ def start_feature_store(
     source_dir: str,
     table_dir: str,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Upsert every micro-batch of writes; a late, older write never replaces a newer one."""
-    writes = spark.readStream.schema(FEATURE_WRITES).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    writes = file_stream(spark, FEATURE_WRITES, source_dir, files_per_batch)
     store = S.feature_table(spark, table_dir)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
