@@ -97,9 +97,11 @@ def standardise(rows: DataFrame, columns: Sequence[str], stats: DataFrame, keys:
     )
 
 
-def points(scaled: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One point per (symbol, ts): its z vector in the given column order."""
-    return scaled.select("symbol", "ts", F.array(*[F.col(f"z__{c}") for c in columns]).alias("features"))
+def points(scaled: DataFrame, columns: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+    """One point per (symbol, ts): its z vector in the given column order, plus ``carry`` columns."""
+    return scaled.select(
+        "symbol", "ts", F.array(*[F.col(f"z__{c}") for c in columns]).alias("features"), *carry
+    )
 
 
 def standardised_long(scaled: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from candlewick.session import ship_code
+
 EMA_PERIODS = (12, 26, 50, 100)
 RSI_PERIODS = (14, 21)
 
@@ -213,6 +215,7 @@ def with_recurrences(
         out = _compute(pdf, chosen)
         return out[[f.name for f in fields]]
 
+    ship_code(bars.sparkSession)
     result = bars.groupBy(*keys).applyInPandas(run, schema)
     return result.select(
         *[F.nanvl(F.col(c), F.lit(None).cast("double")).alias(c) if c in doubles else F.col(c) for c in schema.names]

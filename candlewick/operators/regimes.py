@@ -7,6 +7,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlewick.operators.fitting import best_of_starts
+
 
 def transitions(labels: DataFrame, k: int = 4) -> DataFrame:
     """Row-normalised k x k counts of consecutive labels within each symbol.
@@ -65,19 +67,34 @@ def regime_signal(regime_type_col: Column, bull: str = "bull", bear: str = "bear
     )
 
 
-def fit_mixture(points: DataFrame, k: int = 4, seed: int = 42, starts: int = 1, column: str = "features"):
-    """Best of ``starts`` full-covariance Gaussian mixture fits by log-likelihood."""
+def fit_mixture(
+    points: DataFrame,
+    k: int = 4,
+    seed: int = 42,
+    starts: int = 1,
+    column: str = "features",
+    tol_per_point: float = 1e-3,
+    max_iter: int = 100,
+):
+    """Best of ``starts`` full-covariance Gaussian mixture fits by log-likelihood.
+
+    EM stops when the mean log-likelihood per point changes by less than
+    ``tol_per_point``; MLlib's tolerance applies to the summed log-likelihood,
+    so it is scaled by the number of points.
+    """
     data = points.select(array_to_vector(column).alias("v")).persist()
-    best = None
     try:
-        for s in range(starts):
-            model = GaussianMixture(k=k, seed=seed + s, featuresCol="v", probabilityCol="p", predictionCol="c").fit(data)
-            ll = model.summary.logLikelihood
-            if best is None or ll > best[1]:
-                best = (model, ll)
+        tol = tol_per_point * max(1, data.count())
+
+        def fit_one(s: int):
+            model = GaussianMixture(
+                k=k, seed=s, tol=tol, maxIter=max_iter, featuresCol="v", probabilityCol="p", predictionCol="c"
+            ).fit(data)
+            return model, model.summary.logLikelihood
+
+        return best_of_starts(fit_one, [seed + s for s in range(starts)], lambda a, b: a[1] > b[1])
     finally:
         data.unpersist()
-    return best
 
 
 def label_with(model, points: DataFrame, column: str = "features") -> DataFrame:

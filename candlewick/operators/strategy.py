@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candlewick.functions.columns import div
+from candlewick.session import ship_code
 
 SERIES = ("run_id", "symbol")
 RUN_PARAMETERS = ("stop_loss", "take_profit", "exit_shorts", "initial_capital", "periods_per_year")
@@ -117,6 +118,7 @@ def cut_trades(series: DataFrame) -> DataFrame:
         "take_profit",
         "exit_shorts",
     )
+    ship_code(series.sparkSession)
     return narrow.groupBy(*SERIES).applyInPandas(cut_trades_frame, TRADES_SCHEMA)
 
 

@@ -37,9 +37,7 @@ class Scaled:
     rows: DataFrame
 
     def points(self) -> DataFrame:
-        return FP.points(self.rows, self.columns).join(
-            self.rows.select("symbol", "ts", "label"), ["symbol", "ts"]
-        )
+        return FP.points(self.rows, self.columns, carry=("label",))
 
 
 def feature_set(spark: SparkSession, data_dir: str) -> FeatureSet:
