@@ -28,6 +28,9 @@ JOBS = {
     "atr": indicators.atr,
     "all_indicators": indicators.all_indicators,
     "signal_indicators": indicators.signal_indicators,
+    "momentum_indicators": indicators.momentum_indicators,
+    "volatility_indicators": indicators.volatility_indicators,
+    "trend_indicators": indicators.trend_indicators,
     "indicator_snapshot": indicators.indicator_snapshot,
     "doji_patterns": patterns.doji_patterns,
     "hammer_patterns": patterns.hammer_patterns,
@@ -111,6 +114,9 @@ KEYS = {
     "atr": ("symbol", "ts"),
     "all_indicators": ("symbol", "ts"),
     "signal_indicators": ("symbol", "ts"),
+    "momentum_indicators": ("symbol", "ts"),
+    "volatility_indicators": ("symbol", "ts"),
+    "trend_indicators": ("symbol", "ts"),
     "indicator_snapshot": ("symbol", "ts"),
     "doji_patterns": ("symbol", "ts"),
     "hammer_patterns": ("symbol", "ts"),

@@ -97,6 +97,21 @@ def signal_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return FE.indicator_view(all_indicators(spark, data_dir), "signal")
 
 
+def momentum_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Momentum columns per hourly bar: RSI, stochastic, Williams %R, momentum and MACD."""
+    return FE.indicator_view(all_indicators(spark, data_dir), "momentum")
+
+
+def volatility_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volatility columns per hourly bar: ATR, band width, rolling volatility, range and body."""
+    return FE.indicator_view(all_indicators(spark, data_dir), "volatility")
+
+
+def trend_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trend columns per hourly bar: moving averages, trend strength and cross states."""
+    return FE.indicator_view(all_indicators(spark, data_dir), "trend")
+
+
 def indicator_snapshot(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The last n bars of RSI, MACD, Bollinger and 20/50 SMAs per symbol.
 
