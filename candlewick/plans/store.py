@@ -62,7 +62,7 @@ def indicators_store(spark: SparkSession, data_dir: str) -> DataFrame:
     store = S.feature_table(spark, f"{run_folder(spark, 'indicators')}/features")
     store.upsert(S.writes_as_rows(table(spark, data_dir, "feature_writes")))
     indicators = FE.all_indicators(hourly_bars(spark, data_dir))
-    rows = S.wide_to_long(indicators, FE.FEATURE_COLUMNS)
+    rows = S.wide_to_long(indicators, FE.FEATURE_COLUMNS).checkpoint(eager=True)
     store.upsert(rows)
     store.upsert(rows)
     return store.read().select("symbol", "ts", "feature_name", "feature_value", "source")
