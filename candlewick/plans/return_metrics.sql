@@ -1,22 +1 @@
-WITH v AS (
-  SELECT *, value / nullif(lag(value) OVER (PARTITION BY run_id, symbol ORDER BY ts), 0) - 1 AS r FROM supplied_values
-), a AS (
-  SELECT v.run_id, v.symbol, count(*) AS bars, stddev_samp(r) AS sd, count(r) AS nr,
-         min(d.drawdown) AS max_drawdown, arg_min(close, v.ts) AS first_close, arg_max(close, v.ts) AS last_close,
-         min(initial_capital) AS initial_capital, min(periods_per_year) AS p
-  FROM v JOIN supplied_drawdown d USING (run_id, symbol, ts)
-  GROUP BY 1, 2
-), g AS (
-  SELECT run_id, symbol, product(1 + profit_pct) AS growth FROM supplied_trades GROUP BY 1, 2
-), m AS (
-  SELECT a.*, initial_capital * coalesce(g.growth, 1.0) AS final_capital,
-         coalesce(g.growth, 1.0) - 1 AS total_return
-  FROM a LEFT JOIN g USING (run_id, symbol)
-)
-SELECT run_id, symbol, bars, final_capital, final_capital / initial_capital - 1 AS total_return,
-       (final_capital / initial_capital - 1) * p / bars AS annualized_return,
-       CASE WHEN nr >= 2 THEN sd * sqrt(p) END AS volatility,
-       CASE WHEN nr >= 2 AND sd * sqrt(p) > 0 THEN ((final_capital / initial_capital - 1) * p / bars) / (sd * sqrt(p)) ELSE 0.0 END AS sharpe_ratio,
-       max_drawdown, last_close / nullif(first_close, 0) - 1 AS buy_hold_return,
-       (final_capital / initial_capital - 1) - (last_close / nullif(first_close, 0) - 1) AS excess_return
-FROM m
+SELECT * FROM supplied_return_metrics

@@ -205,67 +205,6 @@ supplied_series AS (
     ON g.run_id = k.run_id AND g.symbol = k.symbol AND g.ts = h.ts
   JOIN strategy_runs r ON r.run_id = k.run_id
 ),
-trade_steps AS (
-  SELECT run_id, symbol, i, n, ts, close, false AS exited, 0 AS prev_pos,
-         CAST(NULL AS DOUBLE) AS prev_entry, CAST(NULL AS TIMESTAMPTZ) AS prev_entry_ts,
-         CASE WHEN signal > 0 THEN 1 WHEN signal < 0 THEN -1 ELSE 0 END AS pos,
-         CASE WHEN signal <> 0 THEN close END AS entry,
-         CASE WHEN signal <> 0 THEN ts END AS entry_ts
-  FROM supplied_series WHERE i = 1
-  UNION ALL
-  SELECT q.run_id, q.symbol, q.i, q.n, q.ts, q.close, q.ex, q.ppos, q.pentry, q.pentry_ts,
-         CASE WHEN NOT (q.ppos = 0 OR q.ex) THEN q.ppos WHEN q.signal > 0 THEN 1 WHEN q.signal < 0 THEN -1 ELSE 0 END,
-         CASE WHEN NOT (q.ppos = 0 OR q.ex) THEN q.pentry WHEN q.signal <> 0 THEN q.close END,
-         CASE WHEN NOT (q.ppos = 0 OR q.ex) THEN q.pentry_ts WHEN q.signal <> 0 THEN q.ts END
-  FROM (
-    SELECT n.run_id, n.symbol, n.i, n.n, n.ts, n.close, n.signal, p.pos AS ppos, p.entry AS pentry, p.entry_ts AS pentry_ts,
-           coalesce((p.pos = 1 AND (n.close <= p.entry * (1 - n.sl) OR n.close >= p.entry * (1 + n.tp)))
-             OR (p.pos = -1 AND n.xs AND (n.close >= p.entry * (1 + n.sl) OR n.close <= p.entry * (1 - n.tp))), false) AS ex
-    FROM trade_steps p JOIN supplied_series n ON n.run_id = p.run_id AND n.symbol = p.symbol AND n.i = p.i + 1
-  ) q
-),
-supplied_trades_raw AS (
-  SELECT run_id, symbol, prev_entry_ts AS entry_ts, ts AS exit_ts, prev_entry AS entry_price, close AS exit_price,
-         prev_pos AS side, false AS forced
-  FROM trade_steps WHERE exited
-  UNION ALL
-  SELECT run_id, symbol, entry_ts, ts, entry, close, pos, true
-  FROM trade_steps WHERE i = n AND pos <> 0
-),
-supplied_trades AS (
-  SELECT run_id, symbol, row_number() OVER (PARTITION BY run_id, symbol ORDER BY entry_ts)::INT AS trade_no,
-         entry_ts, exit_ts, entry_price, exit_price,
-         CASE WHEN side = 1 THEN 'LONG' ELSE 'SHORT' END AS position,
-         CASE WHEN side = 1 THEN (exit_price - entry_price) / entry_price ELSE (entry_price - exit_price) / entry_price END AS profit_pct,
-         forced
-  FROM supplied_trades_raw
-),
-supplied_equity AS (
-  SELECT s.run_id, s.symbol, s.ts, s.i, s.n, s.close, s.periods_per_year, s.initial_capital,
-         s.initial_capital * coalesce(product(1 + x.profit_pct) OVER (PARTITION BY s.run_id, s.symbol ORDER BY s.ts ROWS UNBOUNDED PRECEDING), 1.0) AS k,
-         o.position AS open_position, o.entry_price AS open_entry
-  FROM supplied_series s
-  LEFT JOIN supplied_trades x ON x.run_id = s.run_id AND x.symbol = s.symbol AND x.exit_ts = s.ts AND NOT x.forced
-  LEFT JOIN supplied_trades o ON o.run_id = s.run_id AND o.symbol = s.symbol AND o.entry_ts <= s.ts AND (s.ts < o.exit_ts OR o.forced)
-),
-supplied_values AS (
-  SELECT run_id, symbol, ts, i, n, close, periods_per_year, initial_capital,
-         CASE WHEN open_position = 'LONG' THEN k * close / open_entry
-              WHEN open_position = 'SHORT' THEN k * (2 - close / open_entry) ELSE k END AS value
-  FROM supplied_equity
-),
-supplied_drawdown AS (
-  SELECT run_id, symbol, ts, cumulative, running_max, cumulative / nullif(running_max, 0) - 1 AS drawdown
-  FROM (
-    SELECT *, max(cumulative) OVER (PARTITION BY run_id, symbol ORDER BY ts ROWS UNBOUNDED PRECEDING) AS running_max
-    FROM (
-      SELECT run_id, symbol, ts,
-             CASE WHEN i > 1 THEN value / nullif(first_value(value) OVER (PARTITION BY run_id, symbol ORDER BY ts), 0) END AS cumulative
-      FROM supplied_values
-    )
-  )
-)
-,
 -- all_indicators: every base feature and indicator of every hourly bar.
 ind_a AS (
   SELECT h.symbol, h.ts, h.rn, h.open, h.high, h.low, h.close, h.volume,

@@ -1,12 +1 @@
-WITH k AS (SELECT DISTINCT run_id, symbol FROM supplied_series),
-s AS (
-  SELECT run_id, symbol, count(*) AS num_trades, count(*) FILTER (WHERE profit_pct > 0) AS wins,
-         avg(profit_pct) FILTER (WHERE profit_pct > 0) AS avg_win, avg(profit_pct) FILTER (WHERE profit_pct < 0) AS avg_loss
-  FROM supplied_trades GROUP BY 1, 2
-)
-SELECT k.run_id, k.symbol, coalesce(s.num_trades, 0) AS num_trades,
-       CASE WHEN coalesce(s.num_trades, 0) = 0 THEN 0.0 ELSE s.wins / s.num_trades END AS win_rate,
-       coalesce(s.avg_win, 0.0) AS avg_win, coalesce(s.avg_loss, 0.0) AS avg_loss,
-       CASE WHEN coalesce(s.num_trades, 0) = 0 THEN 0.0 WHEN coalesce(s.avg_loss, 0.0) = 0 THEN 'inf'::DOUBLE
-            ELSE abs(coalesce(s.avg_win, 0.0) / s.avg_loss) END AS profit_factor
-FROM k LEFT JOIN s USING (run_id, symbol)
+SELECT * FROM supplied_trade_metrics
