@@ -80,7 +80,9 @@ def fit_mixture(
 
     EM stops when the mean log-likelihood per point changes by less than
     ``tol_per_point``; MLlib's tolerance applies to the summed log-likelihood,
-    so it is scaled by the number of points.
+    so it is scaled by the number of points. Starts run one after another:
+    each EM step decomposes covariance matrices on the driver with the JVM's
+    LAPACK routines, which are not safe to call from several threads at once.
     """
     data = points.select(array_to_vector(column).alias("v")).persist()
     try:
@@ -92,7 +94,7 @@ def fit_mixture(
             ).fit(data)
             return model, model.summary.logLikelihood
 
-        return best_of_starts(fit_one, [seed + s for s in range(starts)], lambda a, b: a[1] > b[1])
+        return best_of_starts(fit_one, [seed + s for s in range(starts)], lambda a, b: a[1] > b[1], parallelism=1)
     finally:
         data.unpersist()
 
