@@ -81,8 +81,8 @@ def fit_mixture(
     EM stops when the mean log-likelihood per point changes by less than
     ``tol_per_point``; MLlib's tolerance applies to the summed log-likelihood,
     so it is scaled by the number of points. Starts run one after another:
-    each EM step decomposes covariance matrices on the driver with the JVM's
-    LAPACK routines, which are not safe to call from several threads at once.
+    each EM step decomposes covariance matrices on the driver, and fits run
+    side by side in one driver made later decompositions fail to converge.
     """
     data = points.select(array_to_vector(column).alias("v")).persist()
     try:
