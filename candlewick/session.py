@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
@@ -75,6 +76,7 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 _SHIPPED: set[str] = set()
+_SHIP_LOCK = threading.Lock()
 
 
 def ship_code(spark: SparkSession) -> None:
@@ -86,8 +88,15 @@ def ship_code(spark: SparkSession) -> None:
     """
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
-        return
+    with _SHIP_LOCK:
+        if app in _SHIPPED:
+            return
+        _add_package(sc)
+        _SHIPPED.add(app)
+
+
+def _add_package(sc) -> None:
+    """Zip the package on the driver and add it to the session's Python path."""
     import zipfile
 
     package_dir = os.path.dirname(os.path.abspath(__file__))
@@ -102,4 +111,3 @@ def ship_code(spark: SparkSession) -> None:
                     rel = os.path.relpath(full, os.path.dirname(package_dir))
                     zf.write(full, rel)
     sc.addPyFile(archive)
-    _SHIPPED.add(app)
