@@ -105,23 +105,19 @@ class StoredTable:
     def upsert(self, batch: DataFrame) -> None:
         """Merge ``batch`` into the table; replaying a batch changes nothing.
 
-        An empty batch leaves the table as it is. The batch is persisted while
-        the upsert runs, because the emptiness check and the merge both read
-        it and it is often an expensive, uncached plan.
+        An empty batch leaves the table as it is. The emptiness check and the
+        merge both read ``batch``; callers whose batch is an expensive plan
+        persist it first.
         """
-        batch = batch.persist()
-        try:
-            if batch.isEmpty():
-                return
-            merged = self.with_partition(batch)
-            if self.exists():
-                old = self.read()
-                touched = merged.select(self.partition).distinct()
-                old = old.join(touched, self.partition, "left_semi")
-                merged = old.unionByName(merged.select(*old.columns))
-            self._replace_partitions(self.newest_per_key(merged))
-        finally:
-            batch.unpersist()
+        if batch.isEmpty():
+            return
+        batch = self.with_partition(batch)
+        if self.exists():
+            old = self.read()
+            touched = batch.select(self.partition).distinct()
+            old = old.join(touched, self.partition, "left_semi")
+            batch = old.unionByName(batch.select(*old.columns))
+        self._replace_partitions(self.newest_per_key(batch))
 
     def rewrite(self, keep) -> None:
         """Rewrite the whole table with only the rows matching ``keep``."""
