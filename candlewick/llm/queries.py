@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm import simhash
+from candlewick.llm import bpe, lengths, licences, packing, sharding, simhash
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,3 +16,36 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents with their SimHash fingerprint over three words and the component of fingerprints within 3 bits."""
     found = simhash.near_duplicates(_documents(spark, data_dir), shingle=3, distance=3)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def context_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each length that documents have in tokens: how many are longer, and what a limit of that length keeps."""
+    return lengths.context_limits(lengths.length_histogram(_documents(spark, data_dir)))
+
+
+def licences_found(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that state or quote a licence, with its identifiers."""
+    return licences.licence_scan(_documents(spark, data_dir))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of every document lies in training sequences of 1024 tokens, with a checksum of its ids."""
+    pieces = packing.pack(_documents(spark, data_dir), length=1024)
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def equal_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents in 16 shards of near equal bytes, equal texts next to each other."""
+    text = F.coalesce("text", F.lit(""))
+    sized = _documents(spark, data_dir).select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("text_hash")
+    )
+    placed = sharding.assign_shards(sized, ["text_hash", "doc_id"], "size", 16)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of each document's token ids, and the digest of the bytes they decode to."""
+    encoded = bpe.with_decoded(bpe.with_token_ids(_documents(spark, data_dir).select("doc_id", "text")))
+    listed = F.array_join("ids", ",")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
