@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm import bpe, lengths, licences, packing, sharding, simhash
+from candlewick.llm import bpe, embeddings, lengths, licences, packing, sharding, simhash
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,3 +49,8 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded = bpe.with_decoded(bpe.with_token_ids(_documents(spark, data_dir).select("doc_id", "text")))
     listed = F.array_join("ids", ",")
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings of one label with a cosine of 0.98 or more: links per vector, component and whether it stays."""
+    return embeddings.near_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"), threshold=0.98)
