@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm import bpe, embeddings, lengths, licences, packing, sharding, simhash
+from candlewick.llm import bpe, embeddings, languages, lengths, licences, packing, search, sharding, simhash, toxicity
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +54,29 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embeddings of one label with a cosine of 0.98 or more: links per vector, component and whether it stays."""
     return embeddings.near_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"), threshold=0.98)
+
+
+def _held_out() -> Column:
+    """A fifth of the documents, by key, that models never learn from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from labelled documents that aren't held out."""
+    docs = _documents(spark, data_dir)
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    scored = toxicity.with_toxicity(docs, toxicity.fit(docs.where(~_held_out()), labels), to="score")
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learnt from documents that aren't held out."""
+    docs = _documents(spark, data_dir)
+    named = languages.with_language(docs, languages.fit(docs.where(~_held_out())))
+    return named.select("doc_id", _held_out().alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best matches in the whole table for every document whose id is divisible by 20."""
+    docs = _documents(spark, data_dir)
+    return search.similar_texts(docs, docs.where(F.col("doc_id") % 20 == 0), k=10)
