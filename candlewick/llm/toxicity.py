@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import reduce
 from itertools import combinations
@@ -30,13 +31,13 @@ LETTERS, MARK = 40, 39
 LANDMARKS, BACKGROUND = 320, 160
 #: Between how many different neighbours a word must stand in toxic texts to mark them.
 LEAST_CONTEXTS = 5
-CLEAN_WORDS, RIDGE = 40_000, 0.03
+CLEAN_WORDS, RIDGE = 45_000, 0.005
 #: Share of the sample that only tells how margins turn into probabilities.
 HELD_OUT = 0.3
 #: Clean texts are far more common than in the sample.
 CLEAN_WEIGHT = 5.0
 #: Training reads this many documents of either label at most, one window of so many characters from each.
-SAMPLE, SAMPLE_CHARS = 1500, 20_000
+SAMPLE, SAMPLE_CHARS = 1200, 8000
 #: Longer words are scored in overlapping parts of this length.
 WORD_CHARS = 40
 WORDS = 1_000_000
@@ -85,8 +86,8 @@ class ToxicityModel:
         if len(self.known) > WORDS:
             self.known.clear()
         new = list(words - self.known.keys())
-        for start in range(0, len(new), 20_000):
-            some = new[start : start + 20_000]
+        for start in range(0, len(new), 5000):
+            some = new[start : start + 5000]
             parts = [(k, w[at : at + WORD_CHARS]) for k, w in enumerate(some) for at in range(0, max(1, len(w) - WORD_CHARS // 2), WORD_CHARS // 2)]
             own, sub, weight = _subsequences([p for _, p in parts])
             each = np.bincount(own, weight * self.weights[sub], len(parts))
@@ -111,8 +112,13 @@ def _newton(x: np.ndarray, y: np.ndarray, cost: np.ndarray, ridge: float) -> np.
     w = np.zeros(x.shape[1])
     active = np.ones(len(y), bool)
     for _ in range(30):
-        own = x[active] * cost[active, None]
-        w = np.linalg.solve(own.T @ x[active] + ridge * np.eye(x.shape[1]), own.T @ y[active])
+        square, goal = ridge * np.eye(x.shape[1]), np.zeros(x.shape[1])
+        for start in range(0, len(y), 4096):
+            rows = np.flatnonzero(active[start : start + 4096]) + start
+            own = x[rows] * cost[rows, None]
+            square += own.T @ x[rows]
+            goal += own.T @ y[rows]
+        w = np.linalg.solve(square, goal)
         now = y * (x @ w) < 1
         if (now == active).all():
             break
@@ -127,6 +133,11 @@ def _misspelled(word: str, rng: np.random.Generator) -> list[str]:
     return [word[:at] + word[at - 1 :], word[:to] + letter + word[to:], word + ending]
 
 
+def _labelled_sentences(texts: list[str], labels: list[int], label: int) -> Iterator[list[str]]:
+    """The sentences of the texts with that label, read one text at a time."""
+    return (s for text, own in zip(texts, labels) if own == label for s in sentences(text))
+
+
 def train(texts: list[str], toxic: list[int], seed: int = 1) -> ToxicityModel:
     """Fit the machine on texts with a label.
 
@@ -139,17 +150,21 @@ def train(texts: list[str], toxic: list[int], seed: int = 1) -> ToxicityModel:
     every, labels = list(texts), np.array(toxic, float)
     held = rng.random(len(every)) < HELD_OUT
     texts, toxic = ([v for v, out in zip(values, held) if not out] for values in (texts, toxic))
-    read = [sentences(t) for t in texts]
-    contexts: tuple[defaultdict, defaultdict] = (defaultdict(set), defaultdict(set))
-    for text, label in zip(read, toxic):
-        for s in text:
-            for before, word, after in zip(["", *s], s, [*s[1:], ""]):
-                contexts[label][word].add((before, after))
-    clean, bad = contexts
+    bad: dict[str, set[int]] = defaultdict(set)
+    for s in _labelled_sentences(texts, toxic, 1):
+        for around in zip(s, ["", *s], [*s[1:], ""]):
+            bad[around[0]].add(hash(around))
+    bad = {w: c for w, c in bad.items() if len(c) >= LEAST_CONTEXTS}
+    clean: dict[str, set[int]] = defaultdict(set)
+    clean_words: set[str] = set()
+    for s in _labelled_sentences(texts, toxic, 0):
+        clean_words.update(s)
+        for around in zip(s, ["", *s], [*s[1:], ""]):
+            if around[0] in bad:
+                clean[around[0]].add(hash(around))
     share = max(1, len(toxic) - sum(toxic)) / max(1, sum(toxic))
-    often = {w: len(c) for w, c in bad.items() if len(c) >= LEAST_CONTEXTS and len(c) * share > 20 * len(clean.get(w, ()))}
+    often = {w: len(c) for w, c in bad.items() if len(c) * share > 20 * len(clean.get(w, ()))}
     marked = set(sorted(often, key=lambda w: (-often[w], w))[:LANDMARKS])
-    clean_words = {w for text, label in zip(read, toxic) if not label for s in text for w in s}
     if not marked or not clean_words:
         return ToxicityModel(np.zeros(LETTERS**ORDER, np.float32), -1.0)
     ordered = sorted(clean_words)
@@ -164,7 +179,7 @@ def train(texts: list[str], toxic: list[int], seed: int = 1) -> ToxicityModel:
     values, vectors = np.linalg.eigh(features.T @ features)
     keep = values > 1e-4 * values.max()
     project = features @ (vectors[:, keep] / np.sqrt(values[keep])).astype(np.float32)
-    x = np.zeros((len(vocabulary), project.shape[1] + 1))
+    x = np.zeros((len(vocabulary), project.shape[1] + 1), np.float32)
     x[:, -1] = 1
     for start in range(0, len(vocabulary), 500):
         own, sub, weight = _subsequences(vocabulary[start : start + 500])
@@ -179,7 +194,8 @@ def train(texts: list[str], toxic: list[int], seed: int = 1) -> ToxicityModel:
     weights = np.zeros(LETTERS**ORDER, np.float32)
     weights[seen] = project @ w[:-1]
     model = ToxicityModel(weights, float(w[-1]))
-    margin, label = model.margins([t for t, out in zip(every, held) if out]), labels[held]
+    unseen = [t for t, out in zip(every, held) if out]
+    margin, label = np.concatenate([model.margins(unseen[i : i + 50]) for i in range(0, len(unseen), 50)] or [np.zeros(0)]), labels[held]
     z = np.column_stack([margin, np.ones(len(margin))])
     fit = np.zeros(2)
     once = np.where(label > 0, 1.0, CLEAN_WEIGHT)
