@@ -31,11 +31,13 @@ LETTERS, MARK = 40, 39
 LANDMARKS, BACKGROUND = 320, 160
 #: Between how many different neighbours a word must stand in toxic texts to mark them.
 LEAST_CONTEXTS = 5
-CLEAN_WORDS, RIDGE = 45_000, 0.005
+CLEAN_WORDS, RIDGE = 45_000, 0.03
 #: Share of the sample that only tells how margins turn into probabilities.
 HELD_OUT = 0.3
-#: Clean texts are far more common than in the sample.
+#: A clean text that counts as toxic weighs so much: they are far more common than in the sample.
 CLEAN_WEIGHT = 5.0
+#: How far apart the logits of average toxic and clean texts are.
+SHARPNESS = 10.0
 #: Training reads this many documents of either label at most, one window of so many characters from each.
 SAMPLE, SAMPLE_CHARS = 1200, 8000
 #: Longer words are scored in overlapping parts of this length.
@@ -108,21 +110,23 @@ class ToxicityModel:
 
 
 def _newton(x: np.ndarray, y: np.ndarray, cost: np.ndarray, ridge: float) -> np.ndarray:
-    """The support vector machine with squared hinge loss, solved on its active rows until they stay the same."""
-    w = np.zeros(x.shape[1])
-    active = np.ones(len(y), bool)
-    for _ in range(30):
+    """The support vector machine with squared hinge loss: solve for its active rows, go as far as that helps, repeat."""
+    w, margin = np.zeros(x.shape[1]), np.zeros(len(y))
+    loss = lambda w, margin: ridge * w @ w + cost @ np.maximum(0, 1 - y * margin) ** 2
+    for _ in range(50):
+        active = y * margin < 1
         square, goal = ridge * np.eye(x.shape[1]), np.zeros(x.shape[1])
         for start in range(0, len(y), 4096):
             rows = np.flatnonzero(active[start : start + 4096]) + start
             own = x[rows] * cost[rows, None]
             square += own.T @ x[rows]
             goal += own.T @ y[rows]
-        w = np.linalg.solve(square, goal)
-        now = y * (x @ w) < 1
-        if (now == active).all():
+        step = np.linalg.solve(square, goal) - w
+        change, now = x @ step, loss(w, margin)
+        best = min((loss(w + t * step, margin + t * change), t) for t in 0.5 ** np.arange(8))
+        if best[0] > now * (1 - 1e-6):
             break
-        active = now
+        w, margin = w + best[1] * step, margin + best[1] * change
     return w
 
 
@@ -196,13 +200,13 @@ def train(texts: list[str], toxic: list[int], seed: int = 1) -> ToxicityModel:
     model = ToxicityModel(weights, float(w[-1]))
     unseen = [t for t, out in zip(every, held) if out]
     margin, label = np.concatenate([model.margins(unseen[i : i + 50]) for i in range(0, len(unseen), 50)] or [np.zeros(0)]), labels[held]
-    z = np.column_stack([margin, np.ones(len(margin))])
-    fit = np.zeros(2)
-    once = np.where(label > 0, 1.0, CLEAN_WEIGHT)
-    for _ in range(30):  # logistic regression of the label on the margin
-        p = 1 / (1 + np.exp(-np.clip(z @ fit, -30, 30)))
-        fit += np.linalg.solve((z * (once * p * (1 - p))[:, None]).T @ z + 1e-2 * np.eye(2), z.T @ (once * (label - p)) - 1e-2 * fit)
-    model.slope, model.shift = max(float(fit[0]), 1e-3), float(fit[1])
+    if 0 < label.sum() < len(label):
+        order = np.argsort(margin)
+        margin, label = margin[order], label[order]
+        missed = np.append(0, np.cumsum(label)) + CLEAN_WEIGHT * np.append(np.cumsum((1 - label)[::-1])[::-1], 0)
+        between = np.convolve(np.concatenate([margin[:1], margin, margin[-1:]]), [0.5, 0.5], "valid")
+        model.slope = SHARPNESS / max(margin[label == 1].mean() - margin[label == 0].mean(), 1e-3)
+        model.shift = -model.slope * float(between[missed == missed.min()].mean())
     model.known = {}
     return model
 
