@@ -7,6 +7,7 @@ full notice counts once and not again for each of its sentences.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -65,10 +66,15 @@ ANCHORS = ("under", "licen[cs]e", "permi(?:t|ssion)", "warranty", "redistribut",
 _SENTENCE, _LINE = r"(?<=[.!?:;])\s+|\n\s*\n", r"\n"
 
 
+def _parts(sentences: tuple[str, ...]) -> list[str]:
+    """The sentences cut as texts are: at colons and semicolons too."""
+    return [part for s in sentences for part in re.split(_SENTENCE, s)]
+
+
 def known_sentences() -> dict[str, str]:
     """Identifier by sentence, for the statements and every sentence of the rules."""
     stated = {f"{start} {name}.": f"says:{licence}" for licence, names in NAMES.items() for start in STATEMENTS for name in names}
-    quoted = dict.fromkeys(s for _, sentences in RULES for s in sentences)
+    quoted = dict.fromkeys(s for _, sentences in RULES for s in _parts(sentences))
     return stated | {s: f"s{i}" for i, s in enumerate(quoted)}
 
 
@@ -89,7 +95,7 @@ def _recognised(text: Column, cut: str) -> Column:
     # every identifier has its own spaces, so neighbours can be replaced alike
     sequence = F.concat(F.lit(" "), F.array_join(found, "  "), F.lit(" "))
     numbers = known_sentences()
-    rules = [("".join(f" {numbers[s]} " for s in sentences), f" says:{licence} ") for licence, sentences in RULES]
+    rules = [("".join(f" {numbers[s]} " for s in _parts(sentences)), f" says:{licence} ") for licence, sentences in RULES]
     left = reduce(lambda seq, rule: F.replace(seq, F.lit(rule[0]), F.lit(rule[1])), rules, sequence)
     return F.filter(F.split(F.trim(left), " +"), lambda i: i != "")
 
@@ -104,7 +110,7 @@ def licence_scan(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     are ignored. All of it runs in one pass without a shuffle.
     """
     own = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where(F.col("text").rlike(f"(?i){'|'.join(ANCHORS)}"))
-    both = own.select("key", F.array(*(_recognised(F.col("text"), cut) for cut in (f"{_SENTENCE}|$^", _LINE))).alias("ways"))
+    both = own.select("key", F.array(*(_recognised(F.col("text"), cut) for cut in (_SENTENCE, _LINE))).alias("ways"))
     said = F.array_sort(F.array_distinct(F.transform(F.filter(F.flatten("ways"), lambda i: i.startswith("says:")), lambda i: F.substring(i, 6, 99))))
     left = F.array_size(F.array_distinct(F.filter(F.flatten("ways"), lambda i: ~i.startswith("says:"))))
     return both.select(F.col("key").alias(key), said.alias("licences"), left.alias("unmatched")).where((F.size("licences") > 0) | (F.col("unmatched") > 0))
