@@ -17,6 +17,26 @@ BAR_COLUMNS = ("symbol", "bar_interval", "ts", *BAR_VALUES)
 # Bucket units accepted by ``resample_bars``: daily, Monday-based weekly, monthly.
 RESAMPLE_UNITS = {"1d": "day", "1wk": "week", "1mo": "month"}
 
+# Lengths in minutes of the intervals that count from midnight.
+MINUTE_INTERVALS = {"1m": 1, "2m": 2, "5m": 5, "15m": 15, "30m": 30, "60m": 60, "90m": 90, "1h": 60}
+
+
+def interval_starts(ts: Column) -> dict[str, Column]:
+    """The start of the bar that holds a time, for every bar interval.
+
+    Minutes and hours count from midnight, five-day bars from 1970-01-01, weeks
+    start on Monday, and three months are a calendar quarter; all in UTC.
+    """
+    day = F.date_trunc("day", ts)
+    minute = F.floor((F.unix_seconds(ts) - F.unix_seconds(day)) / 60)
+    starts = {
+        name: F.timestamp_seconds(F.unix_seconds(day) + F.floor(minute / length) * (60 * length))
+        for name, length in MINUTE_INTERVALS.items()
+    }
+    five_days = F.timestamp_seconds(F.floor(F.unix_seconds(ts) / (5 * 86400)) * (5 * 86400))
+    calendar = {"1wk": "week", "1mo": "month", "3mo": "quarter"}
+    return starts | {"1d": day, "5d": five_days} | {name: F.date_trunc(unit, ts) for name, unit in calendar.items()}
+
 
 def symbol_from_file(file_name: Column | str = "file_name") -> Column:
     """The symbol of a vendor file: its name before the first '-', upper-cased.
@@ -120,6 +140,29 @@ def bars_from_trades(ticks: DataFrame, unit: str = "hour") -> DataFrame:
     )
 
 
+def interval_bars(ticks: DataFrame) -> DataFrame:
+    """OHLCV bars from raw trades at every bar interval.
+
+    Trades become minute bars once; every longer interval is a whole number of
+    minutes, so its bars follow from those, far fewer rows than the trades.
+    """
+    starts = [F.struct(F.lit(name).alias("bar_interval"), at.alias("start")) for name, at in interval_starts(F.col("ts")).items()]
+    return (
+        bars_from_trades(ticks, "minute")
+        .withColumn("of", F.explode(F.array(*starts)))
+        .groupBy("of.bar_interval", "symbol", F.col("of.start").alias("start"))
+        .agg(
+            F.min_by("open", "ts").alias("open"),
+            F.max("high").alias("high"),
+            F.min("low").alias("low"),
+            F.max_by("close", "ts").alias("close"),
+            F.sum("volume").alias("volume"),
+            F.sum("trades").alias("trades"),
+        )
+        .withColumnRenamed("start", "ts")
+    )
+
+
 def resample_bars(bars: DataFrame, unit: str = "1d", keys: tuple[str, ...] = ("symbol",)) -> DataFrame:
     """Roll bars up to daily, weekly (Monday) or monthly buckets.
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import GaussianMixture
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -100,10 +102,25 @@ def fit_mixture(
 
 
 def label_with(model, points: DataFrame, column: str = "features") -> DataFrame:
-    """Posteriors and the most likely component (smallest index on a tie)."""
-    scored = model.transform(points.withColumn("v", array_to_vector(column)))
-    post = vector_to_array("p")
-    best = F.array_max(
-        F.transform(post, lambda x, i: F.struct(x.alias("x"), (-i).alias("neg_i")))
-    )
-    return scored.withColumn("posteriors", post).withColumn("regime", (-best["neg_i"]).cast("int")).drop("v", "p", "c")
+    """Posteriors and the most likely component (smallest index on a tie).
+
+    Densities are compared as logarithms, so points far from every component
+    still belong to the nearest one. Directions in which a component has no
+    spread are left out of its density, as in the fit.
+    """
+    parts = []
+    for weight, row in zip(model.weights, model.gaussiansDF.collect()):
+        values, vectors = np.linalg.eigh(row["cov"].toArray())
+        used = values > np.finfo(float).eps * len(values) * values.max()
+        parts.append((row["mean"].toArray(), vectors[:, used] / np.sqrt(values[used]), np.log(weight) - 0.5 * np.log(2 * np.pi * values[used]).sum()))
+
+    @F.pandas_udf("array<double>")
+    def posteriors(rows: pd.Series) -> pd.Series:
+        x = np.array(rows.tolist(), float).reshape(len(rows), -1)
+        logs = np.column_stack([scale - 0.5 * (((x - mean) @ white) ** 2).sum(axis=1) for mean, white, scale in parts])
+        chances = np.exp(logs - logs.max(axis=1, keepdims=True))
+        return pd.Series(list(chances / chances.sum(axis=1, keepdims=True)))
+
+    scored = points.withColumn("posteriors", posteriors(F.col(column)))
+    best = F.array_max(F.transform("posteriors", lambda x, i: F.struct(x.alias("x"), (-i).alias("neg_i"))))
+    return scored.withColumn("regime", (-best["neg_i"]).cast("int"))

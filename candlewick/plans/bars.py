@@ -49,6 +49,11 @@ def bars_from_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.bars_from_trades(table(spark, data_dir, "ticks"))
 
 
+def interval_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars from raw trades at all 13 intervals, from one minute to three months."""
+    return B.interval_bars(table(spark, data_dir, "ticks"))
+
+
 def bollinger_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each symbol's latest hourly close sits in its Bollinger band.
 

@@ -9,6 +9,7 @@ JOBS = {
     "bars_scan": bars.bars_scan,
     "ticks_load": bars.ticks_load,
     "bars_from_ticks": bars.bars_from_ticks,
+    "interval_bars": bars.interval_bars,
     "bollinger_latest": bars.bollinger_latest,
     "bars_resample": bars.bars_resample,
     "bars_range": bars.bars_range,
@@ -95,6 +96,7 @@ KEYS = {
     "bars_scan": ("symbol", "bar_interval", "ts"),
     "ticks_load": ("tick_id",),
     "bars_from_ticks": ("symbol", "ts"),
+    "interval_bars": ("bar_interval", "symbol", "ts"),
     "bollinger_latest": ("symbol",),
     "bars_resample": ("symbol", "ts"),
     "bars_range": ("symbol", "bar_interval", "ts"),

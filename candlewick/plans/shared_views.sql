@@ -355,7 +355,7 @@ regime_standardised AS (
   WINDOW p AS (PARTITION BY l.symbol, l.feature)
 ),
 -- Stored bar table after ingesting every delivered file: files that pass validation are
--- deduplicated and cleaned within the file, files still holding a null are rejected, and
+-- cleaned as delivered, the last line for a bar then stays, files still holding a null are rejected, and
 -- the newest accepted file by received_at, then batch_id, wins each bar.
 stored_norm AS (
   SELECT batch_id, file_name, row_in_file, received_at, bar_interval, ts,
@@ -372,12 +372,11 @@ stored_norm AS (
                               OR coalesce(high < greatest(open, close), false) OR coalesce(low > least(open, close), false)) = 0
 ), stored_lines AS (
   SELECT * FROM stored_norm WHERE batch_id IN (SELECT batch_id FROM stored_valid)
-  QUALIFY row_number() OVER (PARTITION BY batch_id, bar_interval, ts ORDER BY row_in_file DESC) = 1
 ), stored_kept AS (
   SELECT * FROM stored_lines
   WHERE NOT (open IS NULL AND high IS NULL AND low IS NULL AND close IS NULL AND volume IS NULL)
 ), stored_filled AS (
-  SELECT batch_id, symbol, bar_interval, ts, received_at,
+  SELECT batch_id, symbol, bar_interval, ts, received_at, row_in_file,
          coalesce(open, last_value(open IGNORE NULLS) OVER w) AS open,
          coalesce(high, last_value(high IGNORE NULLS) OVER w) AS high,
          coalesce(low, last_value(low IGNORE NULLS) OVER w) AS low,
@@ -392,6 +391,7 @@ stored_norm AS (
          greatest(f.open, f.high, f.close) AS high, least(f.open, f.low, f.close) AS low, f.close,
          CASE WHEN f.volume > 10 * q.q99 THEN q.q99 ELSE f.volume END AS volume
   FROM stored_filled f JOIN stored_q q USING (batch_id)
+  QUALIFY row_number() OVER (PARTITION BY f.batch_id, f.bar_interval, f.ts ORDER BY f.row_in_file DESC) = 1
 ), stored_accepted AS (
   SELECT * FROM stored_cleaned WHERE batch_id NOT IN (
     SELECT batch_id FROM stored_cleaned

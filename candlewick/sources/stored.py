@@ -114,8 +114,9 @@ class StoredTable:
         batch = self.with_partition(batch)
         if self.exists():
             old = self.read()
-            touched = batch.select(self.partition).distinct()
-            old = old.join(touched, self.partition, "left_semi")
+            # one value per day or symbol of the batch, so the scan reads those partitions only
+            touched = [r[0] for r in batch.select(self.partition).distinct().collect()]
+            old = old.where(F.col(self.partition).isin(touched))
             batch = old.unionByName(batch.select(*old.columns))
         self._replace_partitions(self.newest_per_key(batch))
 
@@ -124,5 +125,7 @@ class StoredTable:
         kept = self.read().filter(keep)
         staging = f"{self.path}__staging/{uuid.uuid4().hex}"
         self._write_partitioned(kept, staging)
-        self.spark.read.parquet(staging).write.mode("overwrite").partitionBy(self.partition).parquet(self.path)
+        self.spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+            self.partition
+        ).parquet(self.path)
         remove_own_folder(self.spark, staging)
