@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.llm.tokens import text_encoder
-from candlewick.session import ship_code
+from candlewick.session import ensure_checkpoint_dir, ship_code
 
 #: Lengths are summed in ranges of this many, then over the ranges, so no task sees them all.
-RANGE = 4096
+RANGE = 256
 
 
 def with_token_count(docs: DataFrame, text: str = "text", to: str = "n_tokens", tokenizer_dir: str | None = None) -> DataFrame:
@@ -26,9 +26,13 @@ def with_token_count(docs: DataFrame, text: str = "text", to: str = "n_tokens",
 
 
 def length_histogram(docs: DataFrame, text: str = "text", tokenizer_dir: str | None = None) -> DataFrame:
-    """``(n_tokens, documents)``: how many documents encode to each length."""
+    """``(n_tokens, documents)``: how many documents encode to each length.
+
+    The counts are computed and checkpointed at once, so that no later step encodes the texts again.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
     counted = with_token_count(docs.select(F.col(text).alias("text")), "text", "n_tokens", tokenizer_dir)
-    return counted.groupBy("n_tokens").agg(F.count("*").alias("documents"))
+    return counted.groupBy("n_tokens").agg(F.count("*").alias("documents")).checkpoint()
 
 
 def context_limits(histogram: DataFrame) -> DataFrame:
