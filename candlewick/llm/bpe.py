@@ -35,10 +35,15 @@ class BytePairCoder:
         self.split = regex.compile(pattern)
         self.pairs: dict[tuple[int, int], bool] = {}
         self.matcher = ahocorasick.Automaton()
+        self.lengths = {i: len(token) for token, i in ranks.items()}
         self.shorter: dict[int, int | None] = {}
+        self.halves: dict[int, list[int]] = {}  # the two tokens that a token's last merge joins
         for token, i in ranks.items():
-            if len(token) > 1 and self.merged(token) != [i]:
-                continue  # merges never lead there; it stands only for a whole piece
+            if len(token) > 1:
+                halves = self.merged(token, down_to=2)
+                if len(halves) > 2:
+                    continue  # merges never lead there; it stands only for a whole piece
+                self.halves[i] = halves
             self.matcher.add_word(token.decode("latin-1"), (i, len(token)))
         for token, i in ranks.items():
             ends = (n for n in range(len(token) - 1, 0, -1) if token[:n].decode("latin-1") in self.matcher)
@@ -46,10 +51,10 @@ class BytePairCoder:
             self.shorter[i] = ranks[token[:n]] if n else None
         self.matcher.make_automaton()
 
-    def merged(self, piece: bytes) -> list[int]:
+    def merged(self, piece: bytes, down_to: int = 1) -> list[int]:
         """The ids of a short piece by the definition: merge the pair of lowest rank, the leftmost first."""
         parts = [piece[i : i + 1] for i in range(len(piece))]
-        while len(parts) > 1:
+        while len(parts) > down_to:
             rank, i = min((self.ranks.get(a + b, 1 << 40), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
             if rank == 1 << 40:
                 break
@@ -57,14 +62,32 @@ class BytePairCoder:
         return [self.ranks[p] for p in parts]
 
     def _fit(self, left: int, right: int) -> bool:
-        """Whether merging leaves the two tokens as they are side by side."""
-        pair = (left, right)
-        if (known := self.pairs.get(pair)) is None:
-            if len(self.pairs) >= PAIRS:
-                self.pairs.clear()
-            known = self.pairs[pair] = self.merged(self.tokens[left] + self.tokens[right]) == [left, right]
+        """Whether merging leaves the two tokens as they are side by side; remembered."""
+        if len(self.pairs) >= PAIRS:
+            self.pairs.clear()
+        known = self.pairs[left, right] = self.stay_apart(left, right)
         return known
 
+    def stay_apart(self, left: int, right: int) -> bool:
+        """Whether no merge joins two neighbouring tokens.
+
+        Their merges are undone at the border, the latest first. Any two tokens
+        that met there were joined if their own merge came before the next one.
+        """
+        next_merge = len(self.ranks) + 1
+        while True:
+            joined = self.ranks.get(self.tokens[left] + self.tokens[right])
+            if joined is not None and joined < next_merge:
+                return False
+            if left in self.halves and (right not in self.halves or left > right):
+                next_merge = left
+                left = self.halves[left][1]
+            elif right in self.halves:
+                next_merge = right + 1  # of equal merges the one further left comes first
+                right = self.halves[right][0]
+            else:
+                return True
+
     def encode_piece(self, piece: bytes) -> list[int]:
         """The ids of one piece of a text."""
         if (whole := self.ranks.get(piece)) is not None:
@@ -72,21 +95,22 @@ class BytePairCoder:
         longest = [0] * len(piece)
         for end, (token, length) in self.matcher.iter(piece.decode("latin-1")):
             longest[end + 1 - length] = token  # matches end later and later, so the longest stays
+        lengths, pairs, size = self.lengths, self.pairs, len(piece)
         out: list[int] = []
-        dead = bytearray(len(piece) + 1)
+        dead = bytearray(size + 1)
         at, token = 0, longest[0]
-        while at < len(piece):
-            end = at + len(self.tokens[token])
-            if not dead[end] and (not out or self._fit(out[-1], token)):
+        while at < size:
+            end = at + lengths[token]
+            if not dead[end] and (not out or ((known := pairs.get((out[-1], token))) or known is None and self._fit(out[-1], token))):
                 out.append(token)
                 at = end
-                token = longest[at] if at < len(piece) else None
+                token = longest[at] if at < size else None
             elif (less := self.shorter[token]) is not None:
                 token = less
             else:
                 dead[at] = 1
                 token = out.pop()
-                at -= len(self.tokens[token])
+                at -= lengths[token]
         return out
 
     def encode(self, text: str) -> bytes:
@@ -126,6 +150,6 @@ def with_decoded(docs: DataFrame, ids: str = "ids", to: str = "decoded", tokeniz
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
         coder = _coder(tokenizer_dir)[0]
-        return pa.array([coder.decode(own.values.to_pylist() if own.is_valid else []) for own in lists], pa.binary())
+        return pa.array([coder.decode(own.values.to_numpy(zero_copy_only=False).tolist() if own.is_valid else []) for own in lists], pa.binary())
 
     return docs.withColumn(to, decode(F.col(ids)))
