@@ -39,10 +39,10 @@ def kept_feature_columns(indicators: DataFrame, columns: Sequence[str] = FEATURE
     return [c for c in columns if n > 0 and row[c] >= min_share * n]
 
 
-def dense_rows(indicators: DataFrame, kept: Sequence[str]) -> DataFrame:
-    """Rows with no null among the kept columns, all as doubles."""
+def dense_rows(indicators: DataFrame, kept: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+    """Rows with no null among the kept columns, all as doubles, plus ``carry`` columns."""
     return indicators.dropna(subset=list(kept)).select(
-        "symbol", "ts", *[F.col(c).cast("double").alias(c) for c in kept]
+        "symbol", "ts", *carry, *[F.col(c).cast("double").alias(c) for c in kept]
     )
 
 

@@ -6,9 +6,11 @@ Each record is one registration of a model version. Records apply in order of
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from candlewick.sources.stored import StoredTable
+
 RECORD_ORDER = ("created_at", "result_id")
 NUMERIC_VERSION = r"^[0-9]+(\.[0-9]+)*$"
 OTHER_COLUMNS = (
@@ -23,6 +25,19 @@ OTHER_COLUMNS = (
 )
 
 
+def record_store(spark: SparkSession, path: str) -> StoredTable:
+    """The stored fit records, from which the merged rows are derived."""
+    return StoredTable(
+        spark, path, keys=("result_id", "copy"), order=("created_at",), partition="model_type_part", partition_source="model_type"
+    )
+
+
+def numbered(records: DataFrame) -> DataFrame:
+    """Records as rows of the record table: a repeated record counts again, a replayed batch doesn't."""
+    copy = F.row_number().over(Window.partitionBy("result_id").orderBy("created_at", "model_name", "version"))
+    return records.withColumn("copy", copy).withColumn("model_type_part", F.coalesce("model_type", F.lit("unknown")))
+
+
 def version_parts(version: Column) -> Column:
     """A dotted numeric version as an integer array; NULL for anything else."""
     return F.when(

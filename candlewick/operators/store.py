@@ -5,14 +5,14 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions.columns import nan_to_null, utc_lit
 from candlewick.sources.stored import StoredTable
 
 FEATURE_KEYS = ("symbol", "ts", "feature_name")
-FEATURE_ORDER = ("priority", "written_at", "write_id")
+FEATURE_ORDER = ("written_at", "write_id")
 BAR_KEYS = ("symbol", "bar_interval", "ts")
 
 
@@ -26,7 +26,7 @@ def bar_table(spark, path: str, order: Sequence[str] = ("received_at", "batch_id
     return StoredTable(spark, path, BAR_KEYS, order)
 
 
-def writes_as_rows(writes: DataFrame, source: str = "writes", priority: int = 0) -> DataFrame:
+def writes_as_rows(writes: DataFrame, source: str = "writes") -> DataFrame:
     """Feature writes as candidate table rows; null writes are skipped.
 
     A null write means "not computed", so it leaves any earlier value alone.
@@ -39,12 +39,11 @@ def writes_as_rows(writes: DataFrame, source: str = "writes", priority: int = 0)
         "write_id",
         "written_at",
         F.lit(source).alias("source"),
-        F.lit(priority).alias("priority"),
     ).filter(F.col("feature_value").isNotNull())
 
 
-def wide_to_long(wide: DataFrame, columns: Sequence[str], source: str = "indicators", priority: int = 1) -> DataFrame:
-    """Unpivot indicator columns into feature rows, skipping nulls."""
+def wide_to_long(wide: DataFrame, columns: Sequence[str], written_at: Column, source: str = "indicators") -> DataFrame:
+    """Unpivot indicator columns into feature rows written at the given time, skipping nulls."""
     long = wide.select(
         "symbol", "ts", *[F.col(c).cast("double").alias(c) for c in columns]
     ).unpivot(["symbol", "ts"], list(columns), "feature_name", "feature_value")
@@ -54,9 +53,8 @@ def wide_to_long(wide: DataFrame, columns: Sequence[str], source: str = "indicat
         "feature_name",
         "feature_value",
         F.lit(None).cast("long").alias("write_id"),
-        F.lit(None).cast("timestamp").alias("written_at"),
+        written_at.alias("written_at"),
         F.lit(source).alias("source"),
-        F.lit(priority).alias("priority"),
     )
 
 

@@ -272,14 +272,11 @@ def trade_metrics(series_keys: DataFrame, trades: DataFrame) -> DataFrame:
     )
 
 
-def expand_runs(rows: DataFrame, runs: list, fields: Sequence[str]) -> DataFrame:
-    """Repeat each row once per parameter row, carrying the parameters.
+def expand_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """Every symbol's rows once per parameter row, carrying the parameters.
 
-    ``runs`` is the collected parameter table (a small dimension whose size
-    the caller checks); exploding a literal array keeps this a narrow
-    per-row operation with no join.
+    The parameter rows are first paired with the symbols, which gives the list
+    of series to evaluate; bars then join their series by symbol.
     """
-    structs = [F.struct(*[F.lit(r[f]).alias(f) for f in fields]) for r in runs]
-    return rows.withColumn("_run", F.explode(F.array(*structs))).select(
-        *rows.columns, *[F.col(f"_run.{f}").alias(f) for f in fields]
-    )
+    series = runs.crossJoin(rows.select("symbol").distinct())
+    return rows.join(series, "symbol").select(*rows.columns, *runs.columns)

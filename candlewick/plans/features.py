@@ -40,10 +40,15 @@ class Scaled:
         return FP.points(self.rows, self.columns, carry=("label",))
 
 
-def feature_set(spark: SparkSession, data_dir: str) -> FeatureSet:
+def indicator_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every indicator of every hourly bar, computed once and checkpointed."""
     ship_code(spark)
     state_root(spark)
-    indicators = FE.all_indicators(hourly_bars(spark, data_dir)).checkpoint(eager=True)
+    return FE.all_indicators(hourly_bars(spark, data_dir)).checkpoint(eager=True)
+
+
+def feature_set(spark: SparkSession, data_dir: str) -> FeatureSet:
+    indicators = indicator_table(spark, data_dir)
     kept = FP.kept_feature_columns(indicators)
     dense = indicators.dropna(subset=kept).select(
         "symbol",

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from candlewick.operators import fit_results as FR
 from candlewick.plans.common import table
 from candlewick.session import run_folder
-from candlewick.sources.stored import StoredTable
 
 
 def merged_fit_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,18 +14,14 @@ def merged_fit_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_results_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge fit records per model name and version and upsert them into a table."""
-    merged = merged_fit_results(spark, data_dir).select(*FR.MERGED_COLUMNS)
-    stored = StoredTable(
-        spark,
-        f"{run_folder(spark, 'fit_results')}/fit_results",
-        keys=("model_name", "version"),
-        order=("created_at", "registrations"),
-        partition="model_type_part",
-        partition_source="model_type",
-    )
-    stored.upsert(merged.withColumn("model_type_part", merged["model_type"]))
-    return stored.read().select(*FR.MERGED_COLUMNS)
+    """Upsert fit records into a table and merge what it holds per model name and version.
+
+    The table holds the records themselves, so metrics and counts of earlier
+    batches stay in the merged rows when a later batch arrives.
+    """
+    stored = FR.record_store(spark, f"{run_folder(spark, 'fit_results')}/fit_results")
+    stored.upsert(FR.numbered(table(spark, data_dir, "fit_results")))
+    return FR.merge_records(stored.read()).select(*FR.MERGED_COLUMNS)
 
 
 def fit_results_best(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,10 +19,6 @@ from candlewick.plans.features import feature_set, scaled
 from candlewick.operators import feature_prep as FP
 from candlewick.session import run_folder, ship_code
 
-# The parameter grid is a small dimension; each row multiplies the bar table,
-# so it is bounded explicitly.
-MAX_PARAMETER_ROWS = 10_000
-
 RUN_FIELDS = (
     "run_id",
     "strategy",
@@ -85,11 +81,8 @@ def strategy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return and trade metrics for every parameter row and symbol."""
     ship_code(spark)
     runs_df = table(spark, data_dir, "strategy_runs")
-    runs = runs_df.limit(MAX_PARAMETER_ROWS + 1).collect()
-    if len(runs) > MAX_PARAMETER_ROWS:
-        raise ValueError(f"more than {MAX_PARAMETER_ROWS} parameter rows; split the grid")
     inputs = signal_inputs(spark, data_dir).checkpoint(eager=True)
-    series = ST.expand_runs(inputs, runs, RUN_FIELDS).withColumn("signal", run_signal())
+    series = ST.expand_runs(inputs, runs_df.select(*RUN_FIELDS)).withColumn("signal", run_signal())
     series = series.select("run_id", "symbol", "ts", "close", "signal", *ST.RUN_PARAMETERS, "strategy")
     folder = run_folder(spark, "strategy_report")
     trades = ST.cut_trades(series)

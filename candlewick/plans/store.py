@@ -55,14 +55,15 @@ def features_load(
 def indicators_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every computed indicator into the stored feature table.
 
-    Starts from the stored writes; indicator values replace stored ones and
-    nulls leave them. The job is run twice to show it changes nothing.
+    Starts from the stored writes; indicator values carry the job's run time, so
+    they replace the values written before and nulls leave them. The job is run
+    twice to show it changes nothing.
     """
     ship_code(spark)
     store = S.feature_table(spark, f"{run_folder(spark, 'indicators')}/features")
     store.upsert(S.writes_as_rows(table(spark, data_dir, "feature_writes")))
     indicators = FE.all_indicators(hourly_bars(spark, data_dir))
-    rows = S.wide_to_long(indicators, FE.FEATURE_COLUMNS).checkpoint(eager=True)
+    rows = S.wide_to_long(indicators, FE.FEATURE_COLUMNS, F.current_timestamp()).checkpoint(eager=True)
     store.upsert(rows)
     store.upsert(rows)
     return store.read().select("symbol", "ts", "feature_name", "feature_value", "source")

@@ -13,7 +13,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -65,6 +65,12 @@ class StoredTable:
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path)
 
+    def _in_partitions(self, values: list) -> Column:
+        """Whether a row lies in one of the partitions; a null value names the partition of null."""
+        column = F.col(self.partition)
+        named = column.isin([v for v in values if v is not None])
+        return named | column.isNull() if None in values else named
+
     def with_partition(self, df: DataFrame) -> DataFrame:
         if self.partition in df.columns:
             return df
@@ -116,13 +122,20 @@ class StoredTable:
             old = self.read()
             # one value per day or symbol of the batch, so the scan reads those partitions only
             touched = [r[0] for r in batch.select(self.partition).distinct().collect()]
-            old = old.where(F.col(self.partition).isin(touched))
+            old = old.where(self._in_partitions(touched))
             batch = old.unionByName(batch.select(*old.columns))
         self._replace_partitions(self.newest_per_key(batch))
 
     def rewrite(self, keep) -> None:
-        """Rewrite the whole table with only the rows matching ``keep``."""
+        """Rewrite the whole table with only the rows matching ``keep``.
+
+        If none match, one file without rows keeps the table's columns readable.
+        """
         kept = self.read().filter(keep)
+        if kept.isEmpty():
+            nothing = self.spark.createDataFrame([], kept.schema)
+            nothing.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+            return
         staging = f"{self.path}__staging/{uuid.uuid4().hex}"
         self._write_partitioned(kept, staging)
         self.spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
