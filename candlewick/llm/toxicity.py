@@ -2,24 +2,24 @@
 
 Words are compared by the letter subsequences they share, gaps allowed, so an
 insult is still recognised with another ending, a letter left out or characters
-put between. A sentence's kernel sums over its words. The machine works on the
-similarities to a set of landmark words (Nyström's method); as the kernel is a
-product of feature vectors, the trained machine folds into one weight per
-subsequence, and scoring a text costs one lookup per known word.
+put between. A sentence's kernel sums over its words. As the kernel is a product
+of feature vectors, the machine is trained on these vectors themselves: it has
+one weight per subsequence, and scoring a text costs one lookup per known word.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
-from collections.abc import Iterator
+from array import array
+from collections import Counter
 from dataclasses import dataclass, field
 from functools import reduce
+from heapq import nlargest
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.session import ship_code
@@ -28,18 +28,19 @@ from candlewick.session import ship_code
 ORDER, SPAN, DECAY = 4, 6, 0.5
 #: Letters a to z, then classes for all others, then the mark for a word's start.
 LETTERS, MARK = 40, 39
-LANDMARKS, BACKGROUND = 320, 160
-#: Between how many different neighbours a word must stand in toxic texts to mark them.
-LEAST_CONTEXTS = 5
-CLEAN_WORDS, RIDGE = 45_000, 0.03
+#: Subsequences that fewer texts hold say nothing about other texts.
+LEAST_TEXTS = 10
+RIDGE = 20.0
 #: Share of the sample that only tells how margins turn into probabilities.
 HELD_OUT = 0.3
-#: A clean text that counts as toxic weighs so much: they are far more common than in the sample.
-CLEAN_WEIGHT = 5.0
+#: So many sentences tell whether a text is toxic: one alone can have a doubtful word by chance, and long texts have many such.
+WORST = 3
 #: How far apart the logits of average toxic and clean texts are.
 SHARPNESS = 10.0
-#: Training reads this many documents of either label at most, one window of so many characters from each.
+#: Training reads this many toxic and twice as many clean documents at most, one window of so many characters from each.
 SAMPLE, SAMPLE_CHARS = 1200, 8000
+#: Documents of one language are ranked in so many parts, each by itself.
+SLICES = 4
 #: Longer words are scored in overlapping parts of this length.
 WORD_CHARS = 40
 WORDS = 1_000_000
@@ -49,9 +50,9 @@ _STEPS = list(combinations(range(1, SPAN), ORDER - 1))
 
 
 def sentences(text: str) -> list[list[str]]:
-    """The lower-case words of each sentence; letters spelled out one by one are joined."""
+    """The different lower-case words of each sentence; letters spelled out one by one are joined."""
     joined = _SPELLED.sub(lambda m: m.group().replace(" ", ""), text.lower())
-    return [words for s in _SENTENCE.split(joined) if (words := [w.rstrip(".,;:!?") for w in s.split()])]
+    return [words for s in _SENTENCE.split(joined) if (words := list(dict.fromkeys(w.rstrip(".,;:!?") for w in s.split())))]
 
 
 def _subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -80,7 +81,7 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
     slope: float = 1.0
-    shift: float = 0.0
+    shift: float = -1.0
     known: dict[str, float] = field(default_factory=dict)
 
     def _learn(self, words: set[str]) -> None:
@@ -98,132 +99,138 @@ class ToxicityModel:
             self.known.update(zip(some, best.tolist()))
 
     def margins(self, texts: list[str]) -> np.ndarray:
-        """The margin of each text's worst sentence; a text without words gets that of an empty sentence."""
+        """The margins of each text's worst sentences, summed up; 0 for a text without toxic ones."""
         read = [sentences(t) for t in texts]
         self._learn({w for text in read for s in text for w in s})
         get = self.known.__getitem__
-        return np.array([max((max(map(get, s)) for s in text), default=0.0) + self.bias for text in read])
+        return np.array([sum(max(0.0, m + self.bias) for m in nlargest(WORST, (sum(map(get, s)) for s in text))) for text in read], float)
 
     def scores(self, texts: list[str]) -> np.ndarray:
         """The probability of each text to be toxic."""
         return 1 / (1 + np.exp(-np.clip(self.slope * self.margins(texts) + self.shift, -30, 30)))
 
 
-def _newton(x: np.ndarray, y: np.ndarray, cost: np.ndarray, ridge: float) -> np.ndarray:
-    """The support vector machine with squared hinge loss: solve for its active rows, go as far as that helps, repeat."""
-    w, margin = np.zeros(x.shape[1]), np.zeros(len(y))
-    loss = lambda w, margin: ridge * w @ w + cost @ np.maximum(0, 1 - y * margin) ** 2
-    for _ in range(50):
-        active = y * margin < 1
-        square, goal = ridge * np.eye(x.shape[1]), np.zeros(x.shape[1])
-        for start in range(0, len(y), 4096):
-            rows = np.flatnonzero(active[start : start + 4096]) + start
-            own = x[rows] * cost[rows, None]
-            square += own.T @ x[rows]
-            goal += own.T @ y[rows]
-        step = np.linalg.solve(square, goal) - w
-        change, now = x @ step, loss(w, margin)
+class _Sentences:
+    """Vectors of the sentences of some texts: the sums of their words' subsequences, then a 1 for the bias."""
+
+    def __init__(self, texts: list[str], toxic: np.ndarray) -> None:
+        """Sentences that repeat count once, so a passage that was copied a lot has no more weight than others."""
+        numbers: dict[str, int] = {}
+        seen: set[int] = set()
+        words, lengths, texts_of = array("i"), array("i"), array("i")
+        for number, (text, label) in enumerate(zip(texts, toxic)):
+            for s in sentences(text):
+                if (known := hash((label, *s))) not in seen:
+                    seen.add(known)
+                    words.extend(numbers.setdefault(w[:WORD_CHARS], len(numbers)) for w in s)
+                    lengths.append(len(s))
+                    texts_of.append(number)
+        self.text, self.word = np.array(texts_of, np.int64), np.array(words, np.int32)
+        self.sentence = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+        self.words, vocabulary = len(numbers), list(numbers)
+        parts = [(np.empty(0, np.int32), np.empty(0, np.int32), np.empty(0, np.float32))]
+        for start in range(0, self.words, 5000):
+            own, sub, weight = _subsequences(vocabulary[start : start + 5000])
+            parts.append(((own + start).astype(np.int32), sub.astype(np.int32), weight))
+        own, sub, weight = map(np.concatenate, zip(*parts))
+        holders = np.bincount(np.unique(self.text[self.sentence] * max(1, self.words) + self.word) % max(1, self.words), minlength=self.words)
+        self.seen = np.flatnonzero(np.bincount(sub, holders[own], LETTERS**ORDER) >= LEAST_TEXTS)
+        place = np.full(LETTERS**ORDER, -1, np.int32)
+        place[self.seen] = np.arange(len(self.seen))
+        at = place[sub]
+        self.own, self.weight, self.at = own[at >= 0], weight[at >= 0], at[at >= 0]
+
+    def times(self, w: np.ndarray) -> np.ndarray:
+        """The product of each sentence's vector with ``w``."""
+        each = np.bincount(self.own, self.weight * w[self.at], self.words)
+        return np.bincount(self.sentence, each[self.word], len(self.text)) + w[-1]
+
+    def summed(self, r: np.ndarray) -> np.ndarray:
+        """The sum of the sentences' vectors, each times its number in ``r``."""
+        each = np.bincount(self.word, r[self.sentence], self.words)
+        return np.append(np.bincount(self.at, self.weight * each[self.own], len(self.seen)), r.sum())
+
+
+def _newton(x: _Sentences, y: np.ndarray, cost: np.ndarray) -> np.ndarray:
+    """The support vector machine with squared hinge loss: solve for its active rows by conjugate gradients, go as far as that helps, repeat."""
+    w, margin = np.zeros(len(x.seen) + 1), np.zeros(len(y))
+    ridge = np.append(np.full(len(x.seen), RIDGE), 0.0)
+    loss = lambda w, margin: ridge @ w**2 + cost @ np.maximum(0, 1 - y * margin) ** 2
+    for _ in range(12):
+        active = cost * (y * margin < 1)
+        left = -(ridge * w + x.summed(active * (margin - y)))
+        step, way, size = np.zeros(len(w)), left, left @ left
+        least = size / 20
+        for _ in range(8):
+            if size <= least:
+                break
+            bent = ridge * way + x.summed(active * x.times(way))
+            far = size / (way @ bent)
+            step, left = step + far * way, left - far * bent
+            way, size = left + left @ left / size * way, left @ left
+        change, now = x.times(step), loss(w, margin)
         best = min((loss(w + t * step, margin + t * change), t) for t in 0.5 ** np.arange(8))
-        if best[0] > now * (1 - 1e-6):
+        if best[0] > now * (1 - 1e-2):
             break
         w, margin = w + best[1] * step, margin + best[1] * change
     return w
 
 
-def _misspelled(word: str, rng: np.random.Generator) -> list[str]:
-    """A word with a letter doubled, with one put between, and with one more at its end."""
-    at, to = rng.integers(1, max(2, len(word)), 2)
-    letter, ending = (chr(97 + c) for c in rng.integers(0, 26, 2))
-    return [word[:at] + word[at - 1 :], word[:to] + letter + word[to:], word + ending]
+def train(texts: list[str], toxic: list[int], counts: list[float] | None = None, seed: int = 1) -> ToxicityModel:
+    """Fit the machine on texts with a label; ``counts`` says how many texts each one stands for.
 
-
-def _labelled_sentences(texts: list[str], labels: list[int], label: int) -> Iterator[list[str]]:
-    """The sentences of the texts with that label, read one text at a time."""
-    return (s for text, own in zip(texts, labels) if own == label for s in sentences(text))
-
-
-def train(texts: list[str], toxic: list[int], seed: int = 1) -> ToxicityModel:
-    """Fit the machine on texts with a label.
-
-    Only some sentences of a toxic text are toxic: those with a word that
-    stands out in toxic texts, each time between other words, so a passage that
-    was copied a lot counts once. All sentences of other texts are
-    clean. The probabilities come from texts that the machine has not seen.
+    A sentence has the label of its text. Sentences of toxic texts that are
+    clean themselves resemble those of clean texts, which outweigh them. The
+    probabilities come from texts that the machine has not seen.
     """
-    rng = np.random.default_rng(seed)
-    every, labels = list(texts), np.array(toxic, float)
-    held = rng.random(len(every)) < HELD_OUT
-    texts, toxic = ([v for v, out in zip(values, held) if not out] for values in (texts, toxic))
-    bad: dict[str, set[int]] = defaultdict(set)
-    for s in _labelled_sentences(texts, toxic, 1):
-        for around in zip(s, ["", *s], [*s[1:], ""]):
-            bad[around[0]].add(hash(around))
-    bad = {w: c for w, c in bad.items() if len(c) >= LEAST_CONTEXTS}
-    clean: dict[str, set[int]] = defaultdict(set)
-    clean_words: set[str] = set()
-    for s in _labelled_sentences(texts, toxic, 0):
-        clean_words.update(s)
-        for around in zip(s, ["", *s], [*s[1:], ""]):
-            if around[0] in bad:
-                clean[around[0]].add(hash(around))
-    share = max(1, len(toxic) - sum(toxic)) / max(1, sum(toxic))
-    often = {w: len(c) for w, c in bad.items() if len(c) * share > 20 * len(clean.get(w, ()))}
-    marked = set(sorted(often, key=lambda w: (-often[w], w))[:LANDMARKS])
-    if not marked or not clean_words:
+    labels = np.array(toxic, int)
+    share = np.ones(len(labels)) if counts is None else np.array(counts, float)
+    held = np.random.default_rng(seed).random(len(labels)) < HELD_OUT
+    x = _Sentences([t for t, out in zip(texts, held) if not out], labels[~held])
+    bad = labels[~held][x.text] == 1
+    if not bad.any() or bad.all():
         return ToxicityModel(np.zeros(LETTERS**ORDER, np.float32), -1.0)
-    ordered = sorted(clean_words)
-    plain = [ordered[i] for i in rng.permutation(len(ordered))[:CLEAN_WORDS]]
-    landmarks = [*sorted(marked), *plain[:BACKGROUND]]
-    spelled = [v for w in sorted(marked) for v in _misspelled(w, rng)]
-    vocabulary = [*sorted(marked), *spelled, *plain]
-    own, sub, weight = _subsequences(landmarks)
-    seen, at = np.unique(sub, return_inverse=True)  # only these can be shared with a landmark
-    features = np.zeros((len(seen), len(landmarks)), np.float32)
-    np.add.at(features, (at, own), weight)
-    values, vectors = np.linalg.eigh(features.T @ features)
-    keep = values > 1e-4 * values.max()
-    project = features @ (vectors[:, keep] / np.sqrt(values[keep])).astype(np.float32)
-    x = np.zeros((len(vocabulary), project.shape[1] + 1), np.float32)
-    x[:, -1] = 1
-    for start in range(0, len(vocabulary), 500):
-        own, sub, weight = _subsequences(vocabulary[start : start + 500])
-        at = np.searchsorted(seen, sub).clip(max=len(seen) - 1)
-        shared = seen[at] == sub
-        part = np.zeros((500, len(seen)), np.float32)
-        np.add.at(part, (own[shared], at[shared]), weight[shared])
-        x[start : start + 500, :-1] = (part @ project)[: len(vocabulary) - start]
-    y = np.where(np.arange(len(vocabulary)) < len(marked) + len(spelled), 1.0, -1.0)
-    cost = np.where(y > 0, 10.0, 1.0)
-    w = _newton(x, y, cost, RIDGE)
+    w = _newton(x, np.where(bad, 1.0, -1.0), np.where(bad, 0.5 * (~bad).sum() / bad.sum(), 1.0))
     weights = np.zeros(LETTERS**ORDER, np.float32)
-    weights[seen] = project @ w[:-1]
+    weights[x.seen] = w[:-1]
     model = ToxicityModel(weights, float(w[-1]))
-    unseen = [t for t, out in zip(every, held) if out]
-    margin, label = np.concatenate([model.margins(unseen[i : i + 50]) for i in range(0, len(unseen), 50)] or [np.zeros(0)]), labels[held]
+    unseen = [t for t, out in zip(texts, held) if out]
+    margin, label, share = np.concatenate([model.margins(unseen[i : i + 50]) for i in range(0, len(unseen), 50)] or [np.zeros(0)]), labels[held], share[held]
     if 0 < label.sum() < len(label):
-        order = np.argsort(margin)
-        margin, label = margin[order], label[order]
-        missed = np.append(0, np.cumsum(label)) + CLEAN_WEIGHT * np.append(np.cumsum((1 - label)[::-1])[::-1], 0)
-        between = np.convolve(np.concatenate([margin[:1], margin, margin[-1:]]), [0.5, 0.5], "valid")
-        model.slope = SHARPNESS / max(margin[label == 1].mean() - margin[label == 0].mean(), 1e-3)
-        model.shift = -model.slope * float(between[missed == missed.min()].mean())
+        order = np.argsort(margin, kind="stable")
+        margin, label, share = margin[order], label[order], share[order]
+        missed = np.append(0, np.cumsum(share * label)) + np.append(np.cumsum((share * (1 - label))[::-1])[::-1], 0)
+        cuts = np.flatnonzero(np.append(True, np.diff(margin) > 0))[1:]  # only between different margins
+        if len(cuts):
+            best = cuts[np.argmin(missed[cuts])]
+            model.slope = SHARPNESS / max(margin[label == 1].mean() - margin[label == 0].mean(), 1e-3)
+            model.shift = -model.slope * float(margin[best - 1] + margin[best]) / 2
     model.known = {}
     return model
 
 
-def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic") -> ToxicityModel | None:
+def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic", lang: str = "lang") -> ToxicityModel | None:
     """Train on a sample of labelled documents; None if there are none.
 
     At most ``SAMPLE`` toxic and twice as many clean documents are drawn by a
-    hash of their key; the driver gets one window of ``SAMPLE_CHARS`` of each.
+    hash of their key, as many of each language as there are or as its equal
+    share; without a column ``lang`` all count as one language. The driver
+    gets one window of ``SAMPLE_CHARS`` of each.
     """
-    at = F.xxhash64(key)
-    known = labels.select(key, F.col(toxic).cast("int").alias("toxic"))
-    drawn = known.where("toxic = 1").orderBy(at).limit(SAMPLE).unionByName(known.where("toxic = 0").orderBy(at).limit(2 * SAMPLE))
+    at = F.xxhash64("key")
+    own = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), (F.col(lang) if lang in docs.columns else F.lit("")).alias("lang")).where(F.length("text") > 0)
+    known = labels.select(F.col(key).alias("key"), F.col(toxic).cast("int").alias("toxic")).where("toxic in (0, 1)")
+    labelled = own.select("key", "lang").join(known, "key")
+    groups = {(r["lang"], r["toxic"]): r["count"] for r in labelled.groupBy("lang", "toxic").count().collect()}
+    part = Window.partitionBy("lang", "toxic", F.pmod(at, F.lit(SLICES))).orderBy(at, "key")
+    ranked = labelled.withColumn("rank", F.row_number().over(part)).where(F.col("rank") <= 2 * SAMPLE // SLICES)
+    drawn = [ranked.where(F.col("toxic") == label).orderBy("rank", at, "key").limit(most).select("key", "toxic") for label, most in ((1, SAMPLE), (0, 2 * SAMPLE))]
     start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(1))).cast("int") + 1
-    joined = docs.select(key, F.col(text).alias("text")).where(F.length("text") > 0).join(drawn, key)
-    rows = joined.select(at.alias("at"), F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("text"), "toxic").orderBy("at", "text").limit(3 * SAMPLE).collect()
-    return train([r["text"] for r in rows], [r["toxic"] for r in rows]) if rows else None
+    joined = own.join(F.broadcast(drawn[0].unionByName(drawn[1])), "key")
+    rows = joined.select(at.alias("at"), F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("text"), "toxic", "lang").orderBy("at", "text").limit(3 * SAMPLE).collect()
+    taken = Counter((r["lang"], r["toxic"]) for r in rows)
+    counts = [groups[r["lang"], r["toxic"]] / taken[r["lang"], r["toxic"]] for r in rows]
+    return train([r["text"] for r in rows], [r["toxic"] for r in rows], counts) if rows else None
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel | None, text: str = "text", to: str = "toxicity") -> DataFrame:

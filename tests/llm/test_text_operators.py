@@ -214,9 +214,10 @@ def test_toxicity_on_held_out_documents(spark, docs, empty, small_dir):
     folder = os.path.join(os.path.dirname(small_dir), "sf0.1")
     table, labels = (spark.read.parquet(os.path.join(folder, f"{t}.parquet")) for t in ("documents", "labels"))
     model = toxicity.fit(table.where("doc_id % 5 != 0"), labels)
-    scored = toxicity.with_toxicity(table.where("doc_id % 5 = 0").join(labels, "doc_id"), model).select("toxic", "toxicity").collect()
-    # some labels of the table are noise: no wording sets these documents apart
-    assert np.mean([bool(toxic) == (score >= 0.5) for toxic, score in scored]) > 0.92
+    scored = toxicity.with_toxicity(table.where("doc_id % 5 = 0").join(labels, "doc_id"), model).select("toxic", "toxicity", "lang").collect()
+    assert np.mean([bool(toxic) == (score >= 0.5) for toxic, score, _ in scored]) > 0.95
+    for lang in ("de", "en", "es", "fr"):
+        assert np.mean([score >= 0.5 for toxic, score, own in scored if toxic and own == lang]) > 0.6, lang
     # made-up sentences: an insult as it is, spelled out, with characters between, and none
     plain, spelled, dotted, clean = model.margins(["the idiot here", "the i d i o t here", "the i.d.i.o.t here", "the garden here"])
     assert plain == spelled == dotted > clean
