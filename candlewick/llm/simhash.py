@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.llm.components import connected_components
-from candlewick.session import ensure_checkpoint_dir, ship_code
+from candlewick.session import ensure_checkpoint_dir, run_folder, ship_code
 
 HASH_SEED = 42
 BITS = 64
@@ -100,6 +100,12 @@ def close_pairs(prints: DataFrame, distance: int = 3) -> DataFrame:
     return pairs.select(F.col("a.print").alias("a"), F.col("b.print").alias("b")).distinct()
 
 
+def _with_component(classes: DataFrame, distance: int) -> DataFrame:
+    """Add to distinct fingerprints the smallest fingerprint that links reach, as ``component``."""
+    linked = connected_components(close_pairs(classes.select("fingerprint"), distance)).withColumnRenamed("node", "fingerprint")
+    return classes.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, distance: int = 3) -> DataFrame:
     """One row ``(key, fingerprint, component_id)`` per document.
 
@@ -114,14 +120,26 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     slim = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     printed = with_fingerprints(slim, "text", shingle).select("key", "fingerprint").checkpoint()
     classes = printed.groupBy("fingerprint").agg(F.min("key").alias("first_key"))
-    linked = connected_components(close_pairs(classes.select("fingerprint"), distance)).withColumnRenamed("node", "fingerprint")
-    own = classes.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    own = _with_component(classes, distance)
     least = own.groupBy("component").agg(F.min("first_key").alias("component_id"))
     found = own.join(least, "component").select("fingerprint", "component_id")
     return printed.join(found, "fingerprint").select(F.col("key").alias(key), "fingerprint", "component_id")
 
 
 def first_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, distance: int = 3) -> DataFrame:
-    """The documents without near copies: of each component the one with the smallest key stays, with all its columns."""
-    kept = near_duplicates(docs, key, text, shingle, distance).where(F.col(key) == F.col("component_id")).select(key).distinct()
-    return docs.join(kept, key, "left_semi")
+    """The documents without near copies: one row of each component stays, with all its columns.
+
+    It is the row with the smallest key, nulls last; of rows that share that
+    key, any one. Rows are told apart by a number of their own, so they are
+    first written to the shared folder, where the numbers can't change.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    path = f"{run_folder(docs.sparkSession, 'near-copies')}/rows"
+    whole = docs.select(F.struct("*").alias("doc"), F.col(text).alias("text"))
+    printed = with_fingerprints(whole, "text", shingle).select("doc", "fingerprint", F.monotonically_increasing_id().alias("row"))
+    printed.write.parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
+    own = F.col("doc")[key]
+    classes = rows.groupBy("fingerprint").agg(F.min(F.struct(own.isNull().alias("last"), own.alias("key"), "row")).alias("first"))
+    kept = _with_component(classes, distance).groupBy("component").agg(F.min("first").alias("first")).select("first.row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")

@@ -81,6 +81,17 @@ def test_near_copies_share_a_component(docs, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_one_row_of_each_component_stays(spark, docs):
+    components = {r["component_id"] for r in simhash.near_duplicates(docs).collect()}
+    assert simhash.first_of_each(docs).count() == len(components)
+    a, b, c = (words(i, 200) for i in (50, 51, 52))
+    # made-up deliveries: one sent twice, its key used for another text, and texts without a key
+    rows = [(1, a), (1, a), (1, b), (2, b), (None, b), (None, c), (None, c)]
+    kept = simhash.first_of_each(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (1, b), (None, c)], key=str)
+    assert simhash.first_of_each(docs.limit(0)).count() == 0
+
+
 def test_packing_keeps_every_id_once(docs, empty):
     coder = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     ids = [[*coder.encode(t or "", add_special_tokens=False).ids, 0] for t in TEXTS]
