@@ -3,7 +3,8 @@
 Each pass hashes vectors with its own random hyperplanes and sorts them by the
 concatenated bits, so vectors that point the same way land near each other.
 Every vector is compared with a bounded window of those that follow it. A near
-pair that one pass keeps apart meets in another.
+pair that one pass keeps apart meets in another. Large and dense labels need more
+passes than others, so they go on until a whole batch joins nothing new.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from candlewick.llm.components import connected_components
 from candlewick.session import ensure_checkpoint_dir, ship_code
 
+#: Passes of a batch, bits of a key, and rows that each row is compared with.
 PASSES, PLANES, WINDOW = 12, 60, 32
 #: Members of a large component are counted in blocks of about this many.
 BLOCK = 512
@@ -31,16 +33,20 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _sort_keys(vectors: pa.Array) -> pa.Array:
-    """Per vector, one 60-bit key for each pass."""
-    dims = np.diff(vectors.offsets.to_numpy())
-    keys = np.zeros((len(vectors), PASSES), np.int64)
-    for d in np.unique(dims):
-        at = np.flatnonzero(dims == d)
-        planes = np.random.default_rng(int(d)).standard_normal((d, PASSES * PLANES))
-        bits = (_matrix(vectors.take(pa.array(at))) @ planes > 0).reshape(len(at), PASSES, PLANES)
-        keys[at] = bits @ (1 << np.arange(PLANES, dtype=np.int64)[::-1])
-    return pa.FixedSizeListArray.from_arrays(pa.array(keys.ravel()), PASSES).cast(pa.list_(pa.int64()))
+def _sort_keys(batch: int):
+    """Per vector, one 60-bit key for each pass of a batch."""
+
+    def run(vectors: pa.Array) -> pa.Array:
+        dims = np.diff(vectors.offsets.to_numpy())
+        keys = np.zeros((len(vectors), PASSES), np.int64)
+        for d in np.unique(dims):
+            at = np.flatnonzero(dims == d)
+            planes = np.random.default_rng([int(d), batch]).standard_normal((d, PASSES * PLANES))
+            bits = (_matrix(vectors.take(pa.array(at))) @ planes > 0).reshape(len(at), PASSES, PLANES)
+            keys[at] = bits @ (1 << np.arange(PLANES, dtype=np.int64)[::-1])
+        return pa.FixedSizeListArray.from_arrays(pa.array(keys.ravel()), PASSES).cast(pa.list_(pa.int64()))
+
+    return F.arrow_udf(run, "array<long>")("embedding")
 
 
 def _window_links(threshold: float, window: int):
@@ -78,6 +84,31 @@ def _count_links(threshold: float):
     return run
 
 
+def _pass_links(keyed: DataFrame, threshold: float) -> DataFrame:
+    """Links ``(a, b)`` that the passes of one batch find."""
+    links = None
+    for i in range(PASSES):
+        ordered = keyed.select("group", F.col("keys")[i].alias("at"), "id", "embedding").repartitionByRange("group", "at").sortWithinPartitions("group", "at")
+        found = ordered.select("id", "group", "embedding").mapInArrow(_window_links(threshold, WINDOW), "a long, b long")
+        links = found if links is None else links.unionByName(found)
+    return links
+
+
+def _components(classes: DataFrame, threshold: float) -> DataFrame:
+    """``(node, component)`` of the linked vectors, after batches of passes until one joins no components."""
+    members, batch = connected_components(_pass_links(classes, threshold)), 1
+    while True:
+        keyed = classes.withColumn("keys", _sort_keys(batch)).checkpoint()
+        links = _pass_links(keyed, threshold)
+        for side in ("a", "b"):
+            known = members.select(F.col("node").alias(side), "component")
+            links = links.join(known, side, "left").withColumn(side, F.coalesce("component", side)).drop("component")
+        joined = links.where("a != b").select("a", "b").distinct().checkpoint()
+        if joined.isEmpty():
+            return members
+        members, batch = connected_components(members.toDF("a", "b").unionByName(joined)), batch + 1
+
+
 def near_vectors(vectors: DataFrame, key: str = "vec_id", embedding: str = "embedding", label: str = "label", threshold: float = 0.98) -> DataFrame:
     """One row ``(key, n_links, component_id, kept)`` per vector.
 
@@ -100,14 +131,9 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", embedding: str = "embe
     group = F.xxhash64("label", F.size("embedding"))
     classes = (
         own.where("usable").groupBy("label", "embedding").agg(F.min("key").alias("id"), F.count("*").alias("copies"))
-        .withColumn("group", group).withColumn("keys", F.arrow_udf(_sort_keys, "array<long>")("embedding")).checkpoint()
+        .withColumn("group", group).withColumn("keys", _sort_keys(0)).checkpoint()
     )
-    links = None
-    for i in range(PASSES):
-        ordered = classes.select("group", F.col("keys")[i].alias("at"), "id", "embedding").repartitionByRange("group", "at").sortWithinPartitions("group", "at")
-        found = ordered.select("id", "group", "embedding").mapInArrow(_window_links(threshold, WINDOW), "a long, b long")
-        links = found if links is None else links.unionByName(found)
-    members = connected_components(links).select(F.col("node").alias("id"), "component").join(classes.select("id", "copies", "embedding"), "id")
+    members = _components(classes, threshold).select(F.col("node").alias("id"), "component").join(classes.select("id", "copies", "embedding"), "id")
     sizes = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     dealt = members.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))

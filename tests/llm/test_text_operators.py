@@ -211,6 +211,20 @@ def test_near_vectors_match_all_pairs(spark):
     assert embeddings.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
 
 
+def test_near_vectors_are_found_in_a_dense_label(spark):
+    rng = np.random.default_rng(5)
+    unit = lambda x: x / np.linalg.norm(x, axis=1)[:, None]
+    common = np.eye(1, 64)
+    base = unit(3 * common + unit(rng.standard_normal((6000, 64))))
+    rows = np.concatenate([base, unit(base[:300] + 0.15 * unit(rng.standard_normal((300, 64))))])
+    near = rows @ rows.T >= 0.98
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(rows)], "vec_id long, embedding array<double>, label int")
+    found = {r["vec_id"]: r["n_links"] for r in embeddings.near_vectors(table).collect()}
+    linked = np.flatnonzero(near.sum(axis=1) > 1)
+    assert 300 <= len(linked) < 1000
+    assert np.mean([found[i] == near[i].sum() - 1 for i in linked]) > 0.99
+
+
 def test_languages_on_held_out_documents(spark, docs, empty, small_dir):
     table = spark.read.parquet(os.path.join(os.path.dirname(small_dir), "sf0.01", "documents.parquet"))
     model = languages.fit(table.where("doc_id % 5 != 0"))
