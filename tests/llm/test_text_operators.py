@@ -215,8 +215,8 @@ def test_near_vectors_are_found_in_a_dense_label(spark):
     rng = np.random.default_rng(5)
     unit = lambda x: x / np.linalg.norm(x, axis=1)[:, None]
     common = np.eye(1, 64)
-    base = unit(3 * common + unit(rng.standard_normal((6000, 64))))
-    rows = np.concatenate([base, unit(base[:300] + 0.15 * unit(rng.standard_normal((300, 64))))])
+    base = unit(4.5 * common + unit(rng.standard_normal((6000, 64))))
+    rows = np.concatenate([base, unit(base[:300] + 0.18 * unit(rng.standard_normal((300, 64))))])
     near = rows @ rows.T >= 0.98
     table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(rows)], "vec_id long, embedding array<double>, label int")
     found = {r["vec_id"]: r["n_links"] for r in embeddings.near_vectors(table).collect()}
