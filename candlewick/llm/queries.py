@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from candlewick.llm import bpe, embeddings, languages, lengths, licences, packing, search, sharding, simhash, toxicity
+from candlewick.llm import bpe, embeddings, languages, lengths, licences, mixing, packing, periodic, search, sharding, simhash, toxicity
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,3 +80,39 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best matches in the whole table for every document whose id is divisible by 20."""
     docs = _documents(spark, data_dir)
     return search.similar_texts(docs, docs.where(F.col("doc_id") % 20 == 0), k=10)
+
+
+def _word_count(text: str) -> Column:
+    """How many words, ended by ASCII white space, a text has; none if it is null."""
+    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a training mix takes from every document, with sources weighing 5, 2 and 1 in turn."""
+    docs = _documents(spark, data_dir)
+    by_name = Window.partitionBy().orderBy(F.col("source").asc_nulls_last())
+    sources = docs.select("source").distinct().select("source", F.row_number().over(by_name).alias("source_id"))
+    weighed = sources.withColumn("weight", F.element_at(F.lit([5, 2, 1]), (F.col("source_id") - 1) % 3 + 1))
+    mixed = mixing.mix(docs.select("doc_id", "source", _word_count("text").alias("size")), weighed, share=1.5, most=2.0)
+    taken = mixed.pieces.groupBy("record").agg(F.sum("length").alias("taken"))
+    return mixed.records.join(taken, "record", "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+
+
+def repeated_phrases(docs: DataFrame) -> DataFrame:
+    """Periodic runs of words in every text: how many, the one that goes round most often, and digests of all runs and of the text without repeats.
+
+    ``docs`` has ``doc_id`` and ``text``.
+    """
+    found = periodic.with_runs(docs.select("doc_id", "text")).select("doc_id", "repeats.*")
+    # exact comparison of length / period; runs come by start, then period, so the first one wins ties
+    longer = lambda best, r: F.when(best.isNull() | (r["length"] * best["period"] > best["length"] * r["period"]), r).otherwise(best)
+    best = F.reduce("runs", F.lit(None).cast("struct<start: long, length: long, period: long>"), longer)
+    line = lambda r: F.format_string("%d,%d,%d\n", r["start"], r["length"], r["period"])
+    return found.withColumn("best", best).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.*",
+        F.floor(F.col("best.length") * 1000 / F.col("best.period")).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
