@@ -26,8 +26,11 @@ GROUP_PATTERNS = {
 CLUSTER_GROUPS = ("momentum", "volatility", "trend", "volume")
 REGIME_GROUPS = ("momentum", "volatility", "volume", "returns")
 
+#: Share of bars that must have a feature for models to use it.
+LEAST_FILLED = 0.5
 
-def kept_feature_columns(indicators: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS, min_share: float = 0.5) -> list[str]:
+
+def kept_feature_columns(indicators: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS, min_share: float = LEAST_FILLED) -> list[str]:
     """Columns with a non-null value in at least ``min_share`` of all rows.
 
     One aggregate row decides the schema; only counts reach the driver.

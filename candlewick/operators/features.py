@@ -152,7 +152,7 @@ def rsi_zones(df: DataFrame) -> DataFrame:
 
 
 def all_indicators(bars: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
-    """Bars with every base feature and indicator column.
+    """Bars with every base feature and indicator column, described in the columns' metadata.
 
     Window columns are computed first in one stage; the recurrences then run
     in a single grouped pass on the same series partitioning.
@@ -166,7 +166,8 @@ def all_indicators(bars: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFr
     df = I.sma_cross(df)
     df = with_recurrences(df, ("ema", "macd", "rsi", "atr"), keys)
     df = macd_cross(rsi_zones(ema_crosses(df)))
-    return df.select(*keys, "ts", *BAR_VALUES, *FEATURE_COLUMNS)
+    told = lambda c: {"metadata": {"description": I.DESCRIPTIONS[c]}} if c in I.DESCRIPTIONS else {}
+    return df.select(*keys, "ts", *BAR_VALUES, *(F.col(c).alias(c, **told(c)) for c in FEATURE_COLUMNS))
 
 
 def indicator_view(indicators: DataFrame, view: str) -> DataFrame:

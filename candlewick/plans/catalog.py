@@ -27,6 +27,8 @@ JOBS = {
     "macd": indicators.macd,
     "rsi": indicators.rsi,
     "atr": indicators.atr,
+    "indicator_periods": indicators.indicator_periods,
+    "indicator_catalog": indicators.indicator_catalog,
     "all_indicators": indicators.all_indicators,
     "signal_indicators": indicators.signal_indicators,
     "momentum_indicators": indicators.momentum_indicators,
@@ -114,6 +116,8 @@ KEYS = {
     "macd": ("symbol", "ts"),
     "rsi": ("symbol", "ts"),
     "atr": ("symbol", "ts"),
+    "indicator_periods": ("symbol", "ts"),
+    "indicator_catalog": ("indicator",),
     "all_indicators": ("symbol", "ts"),
     "signal_indicators": ("symbol", "ts"),
     "momentum_indicators": ("symbol", "ts"),

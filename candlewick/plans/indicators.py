@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.columns import BAR_VALUES, series_window
 from candlewick.operators import features as FE
 from candlewick.operators import indicators as I
+from candlewick.operators import periods as P
+from candlewick.operators.feature_prep import LEAST_FILLED
 from candlewick.operators.recurrences import with_recurrences
 from candlewick.plans.common import hourly_bars
 from candlewick.session import ship_code
@@ -86,6 +90,35 @@ def atr(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_recurrences(bars, ("atr",)).select("symbol", "ts", "true_range", "atr")
 
 
+def indicator_periods(
+    spark: SparkSession,
+    data_dir: str,
+    sma: Sequence[int] = (7, 14, 30),
+    ema: Sequence[int] = (9, 30),
+    rsi: Sequence[int] = (9, 21),
+    macd: tuple[int, int, int] = (5, 35, 5),
+    atr: Sequence[int] = (7,),
+) -> DataFrame:
+    """Moving averages, RSI, MACD (fast, slow, signal) and ATR over periods of the caller's choice."""
+    return P.chosen_periods(hourly_bars(spark, data_dir), sma, ema, rsi, macd, atr)
+
+
+def indicator_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every technical indicator with its description, how many bars have it, and whether models can use it.
+
+    Descriptions come from the indicator table's own column metadata.
+    """
+    table = all_indicators(spark, data_dir)
+    told = {f.name: f.metadata["description"] for f in table.schema if "description" in f.metadata}
+    counts = table.agg(F.count("*").alias("bars"), F.array(*(F.struct(F.lit(c).alias("indicator"), F.lit(text).alias("description"), F.count(c).alias("non_null")) for c, text in told.items())).alias("counted"))
+    share = F.try_divide(F.col("non_null"), F.col("bars"))
+    return (
+        counts.select("bars", F.inline("counted"))
+        .select("indicator", "description", "bars", "non_null", share.alias("non_null_share"))
+        .withColumn("kept", F.coalesce(F.col("non_null_share") >= LEAST_FILLED, F.lit(False)))
+    )
+
+
 def all_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every base feature and indicator on every hourly bar."""
     ship_code(spark)
