@@ -151,21 +151,29 @@ def rsi_zones(df: DataFrame) -> DataFrame:
     )
 
 
-def all_indicators(bars: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
-    """Bars with every base feature and indicator column, described in the columns' metadata.
-
-    Window columns are computed first in one stage; the recurrences then run
-    in a single grouped pass on the same series partitioning.
-    """
+def window_indicators(bars: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
+    """Bars with the features and indicators that trailing windows express, in one stage."""
     df = bars.select(*keys, "ts", *BAR_VALUES)
     df = I.base_features(df, keys)
     df = I.trend_levels(df, keys)
     df = I.bollinger(df, keys)
     df = I.stochastic_williams(df, keys)
     df = I.volume_indicators(df, keys)
-    df = I.sma_cross(df)
-    df = with_recurrences(df, ("ema", "macd", "rsi", "atr"), keys)
-    df = macd_cross(rsi_zones(ema_crosses(df)))
+    return I.sma_cross(df)
+
+
+def with_states_read(df: DataFrame) -> DataFrame:
+    """Add the zones and cross states that follow from RSI, EMA and MACD."""
+    return macd_cross(rsi_zones(ema_crosses(df)))
+
+
+def all_indicators(bars: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
+    """Bars with every base feature and indicator column, described in the columns' metadata.
+
+    Window columns are computed first in one stage; the recurrences then run
+    in a single grouped pass on the same series partitioning.
+    """
+    df = with_states_read(with_recurrences(window_indicators(bars, keys), ("ema", "macd", "rsi", "atr"), keys))
     told = lambda c: {"metadata": {"description": I.DESCRIPTIONS[c]}} if c in I.DESCRIPTIONS else {}
     return df.select(*keys, "ts", *BAR_VALUES, *(F.col(c).alias(c, **told(c)) for c in FEATURE_COLUMNS))
 
