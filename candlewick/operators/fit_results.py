@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from candlewick.sources.stored import StoredTable
+from candlewick.sources.stored import MergedTable, StoredTable
 
 RECORD_ORDER = ("created_at", "result_id")
 NUMERIC_VERSION = r"^[0-9]+(\.[0-9]+)*$"
@@ -156,3 +156,38 @@ def summary(merged: DataFrame) -> DataFrame:
         F.sum("file_size_mb").alias("total_size_mb"),
         F.max("created_at").alias("latest_created_at"),
     )
+
+
+#: Partitions of the stored metrics.
+METRIC_PARTS = 16
+
+
+def metric_store(spark: SparkSession, path: str) -> MergedTable:
+    """First, last and all records of every metric of stored fits; the row without a metric has those of the fit itself."""
+    rules = {"first": "min", "last": "max", "records": "union"}
+    return MergedTable(spark, path, ("model_name", "version", "metric"), rules, partition="part")
+
+
+def metrics_as_rows(records: DataFrame) -> DataFrame:
+    """Fit records as rows of the metric table. A record counts once, however often it comes."""
+    key = ["model_name", "version"]
+    rows = records.select(*key, *RECORD_ORDER, F.explode("metrics").alias("metric", "value"))
+    fits = records.select(*key, *RECORD_ORDER, F.lit(None).cast("string").alias("metric"), F.lit(None).cast("double").alias("value"))
+    carried = F.struct(*RECORD_ORDER, "value")
+    part = F.pmod(F.xxhash64("model_name"), F.lit(METRIC_PARTS)).cast("int").alias("part")
+    return rows.unionByName(fits).select(*key, "metric", carried.alias("first"), carried.alias("last"), F.array("result_id").alias("records"), part)
+
+
+def metric_history(stored: DataFrame) -> DataFrame:
+    """Per metric of a fit: its current value, the one it was registered with, and how often it was updated."""
+    key = ["model_name", "version"]
+    fits = stored.where("metric is null").select(*key, F.col("first.result_id").alias("_registered"))
+    at_first = F.col("first.result_id") == F.col("_registered")
+    return stored.where("metric is not null").join(fits, key).select(
+        *key,
+        "metric",
+        F.col("last.value").alias("value"),
+        F.when(at_first, F.col("first.value")).alias("registered_value"),
+        (F.size("records") - at_first.cast("int")).cast("long").alias("updates"),
+        F.col("last.created_at").alias("updated_at"),
+    )

@@ -9,6 +9,8 @@ all windows as well, and recomputes only what follows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,6 +27,8 @@ from candlewick.sources.stored import StoredTable
 #: Rows that a bar's windows reach back at most.
 LOOK_BACK = 200
 ATR_ROWS, SIGNAL_ROWS = 14, 9
+#: Indicators that follow from what a series carries over.
+CARRIED = (*(f"ema_{n}" for n in EMA_PERIODS), "macd", "macd_signal", "macd_histogram", *(f"rsi_{n}" for n in RSI_PERIODS), "atr", "obv")
 #: What a series carries over from its last bar; ``rows`` counts its bars so far.
 STATE = (
     "rows", "last_close", "obv", "atr", "signal", "signals_seen",
@@ -36,6 +40,12 @@ def state_table(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, ("symbol", "date"), ("refresh",))
 
 
+def _from(steps: np.ndarray, decay: float, before: float) -> np.ndarray:
+    """The state after each row, from a known one on."""
+    local, weight = scan_block(steps, decay)
+    return local + weight * before
+
+
 def _carried(steps: np.ndarray, decay: float, before: float, first: float = np.nan) -> np.ndarray:
     """The state after each row; without one from before, it is ``first`` ahead of the first step and unknown until then."""
     local, weight = scan_block(steps, decay)
@@ -73,35 +83,29 @@ def _continued(bars: pd.DataFrame, states: pd.DataFrame) -> pd.DataFrame:
     change = close - last
     with np.errstate(divide="ignore", invalid="ignore"):
         for n in RSI_PERIODS:
-            gain = state[f"gain_{n}"] = scan_from(np.maximum(change, 0) / n, 1.0 - 1.0 / n, before[f"gain_{n}"])
-            loss = state[f"loss_{n}"] = scan_from(np.maximum(-change, 0) / n, 1.0 - 1.0 / n, before[f"loss_{n}"])
+            gain = state[f"gain_{n}"] = _from(np.maximum(change, 0) / n, 1.0 - 1.0 / n, before[f"gain_{n}"])
+            loss = state[f"loss_{n}"] = _from(np.maximum(-change, 0) / n, 1.0 - 1.0 / n, before[f"loss_{n}"])
             found[f"rsi_{n}"] = np.where(row < n, np.nan, np.where(loss == 0, 100.0, 100.0 - 100.0 / (1.0 + gain / loss)))
     found["rsi_divergence"] = rsi_divergence(close, found["rsi_14"])
 
     reach = pd.DataFrame([high - low, np.abs(high - last), np.abs(low - last)]).max().to_numpy()
     start = before["atr"] if len(states) else pd.Series(reach[:ATR_ROWS]).mean()
-    average = scan_from(np.where(row > ATR_ROWS, reach / ATR_ROWS, np.nan), 1.0 - 1.0 / ATR_ROWS, start)
+    average = _from(np.where(row > ATR_ROWS, reach / ATR_ROWS, np.nan), 1.0 - 1.0 / ATR_ROWS, start)
     state["atr"] = average
-    found |= {"true_range": reach, "atr": np.where(np.isnan(reach), np.nan, np.where(row < ATR_ROWS, 0.0, average))}
+    found |= {"atr": np.where(np.isnan(reach), np.nan, np.where(row < ATR_ROWS, 0.0, average))}
     state["obv"] = before["obv"] + np.cumsum(np.nan_to_num(np.where(close < last, -volume, volume)))
     day = bars["ts"].dt.floor("D")
     ends = (day != day.shift(-1)).to_numpy()
     return bars.assign(**found, obv=state["obv"], **{f"_after_{c}": v for c, v in state.items()}, _ends_day=ends)
 
 
-def scan_from(steps: np.ndarray, decay: float, before: float) -> np.ndarray:
-    """The state after each row, from a known one on."""
-    local, weight = scan_block(steps, decay)
-    return local + weight * before
-
-
-def refreshed(bars: StoredTable, states: StoredTable, changed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """All indicator rows from each series' first changed bar on, and the states to save with them.
+def refreshed(bars: StoredTable, states: StoredTable, changed: DataFrame, columns: Sequence[str] = FE.FEATURE_COLUMNS) -> DataFrame:
+    """Indicator rows from each series' first changed bar on, with the states to save.
 
     ``bars`` is a stored table of one bar interval, by ``symbol`` and ``ts``;
     ``changed`` has one row ``(symbol, from_ts)`` per series with changed bars.
-    Only days that a series needs are read. Both results come from one
-    persisted frame, so save them before anything else changes the tables.
+    Only days that a series needs are read. Persist the result: callers store
+    both its ``columns`` and, through :func:`to_save`, its states.
     """
     spark = changed.sparkSession
     ship_code(spark)
@@ -117,15 +121,21 @@ def refreshed(bars: StoredTable, states: StoredTable, changed: DataFrame) -> tup
     start = F.coalesce(F.date_add("s.date", 1), F.least("first_date", "from_date"))
     need = need.select("symbol", "from_ts", start.alias("start_date"), "s").checkpoint()
     earliest = need.agg(F.min("start_date")).first()[0]
-    part = F.to_date("ts")
-    read = bars.read().where(F.col("date") >= F.lit(earliest)).join(need.select("symbol", "from_ts", "start_date"), "symbol").where(part >= F.col("start_date"))
-    windows = FE.window_indicators(read).drop("obv")
+    from_days = bars.read().where(F.col("date") >= F.lit(earliest)).join(need.select("symbol", "from_ts", "start_date"), "symbol")
+    windows = FE.window_indicators(from_days.where(F.to_date("ts") >= F.col("start_date")))
+    windows = windows.select("symbol", "ts", *FE.BAR_VALUES, *(c for c in columns if c in windows.columns and c != "obv"))
     given = need.where("s is not null").select("symbol", "s.*").select("symbol", *(F.col(c).cast("double").alias(c) for c in STATE))
-    added = [T.StructField(c, T.DoubleType()) for c in FE.INDICATORS if c not in windows.columns and c not in FE.INT_FEATURES]
-    added += [T.StructField("rsi_divergence", T.IntegerType()), *(T.StructField(f"_after_{c}", T.DoubleType()) for c in STATE), T.StructField("_ends_day", T.BooleanType())]
+    added = [*(T.StructField(c, T.DoubleType()) for c in CARRIED), T.StructField("rsi_divergence", T.IntegerType())]
+    added += [*(T.StructField(f"_after_{c}", T.DoubleType()) for c in STATE), T.StructField("_ends_day", T.BooleanType())]
     schema = T.StructType([*windows.schema.fields, *added])
-    rows = windows.groupBy("symbol").cogroup(given.groupBy("symbol")).applyInPandas(lambda b, s: _continued(b, s)[schema.names] if len(b) else pd.DataFrame(columns=schema.names), schema)
+    follow = lambda bars, states: _continued(bars, states)[schema.names] if len(bars) else pd.DataFrame(columns=schema.names)
+    rows = windows.groupBy("symbol").cogroup(given.groupBy("symbol")).applyInPandas(follow, schema)
+    # nulls pass through pandas as NaN
     clean = rows.select(*(nan_to_null(f.name).alias(f.name) if isinstance(f.dataType, T.DoubleType) else f.name for f in schema))
-    new = FE.with_states_read(clean).join(need.select("symbol", "from_ts"), "symbol").persist()
-    saved = new.where(F.col("_ends_day") & (part >= F.to_date("from_ts"))).select("symbol", part.alias("date"), *(F.col(f"_after_{c}").alias(c) for c in STATE))
-    return new.where("ts >= from_ts").select("symbol", "ts", *FE.BAR_VALUES, *FE.FEATURE_COLUMNS), saved
+    new = FE.with_states_read(clean).join(need.select("symbol", "from_ts"), "symbol").where("ts >= from_ts")
+    return new.select("symbol", "ts", *(c for c in FE.BAR_VALUES if c not in columns), *columns, "_ends_day", *(f"_after_{c}" for c in STATE))
+
+
+def to_save(rows: DataFrame, number: int) -> DataFrame:
+    """The states at the end of each refreshed day, as rows of the state table; ``number`` grows with every refresh."""
+    return rows.where("_ends_day").select("symbol", F.to_date("ts").alias("date"), *(F.col(f"_after_{c}").alias(c) for c in STATE), F.lit(number).alias("refresh"))

@@ -240,6 +240,38 @@ def return_metrics(equity: DataFrame, trades: DataFrame, runs: DataFrame) -> Dat
     )
 
 
+def portfolio_curve(equity: DataFrame, runs: DataFrame) -> DataFrame:
+    """The value of each run's equally funded symbols together, at every time that one of them has.
+
+    A symbol keeps its last value until its next bar and its funding before the
+    first. So the portfolio moves by the symbols' changes at each time, and
+    their running sum gives its value without filling in the other symbols.
+    """
+    w = Window.partitionBy(*SERIES).orderBy("ts")
+    funded = equity.join(runs.select("run_id", "initial_capital"), "run_id")
+    changes = funded.withColumn("_change", F.col("value") - F.coalesce(F.lag("value").over(w), "initial_capital"))
+    held = funded.groupBy("run_id", "initial_capital").agg(F.count_distinct("symbol").alias("symbols"))
+    upto = Window.partitionBy("run_id").orderBy("ts").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    moves = changes.groupBy("run_id", "ts").agg(F.sum("_change").alias("_change"))
+    value = F.col("initial_capital") + F.sum("_change").over(upto) / F.col("symbols")
+    return moves.join(held, "run_id").select("run_id", "symbols", "ts", value.alias("value"))
+
+
+def portfolio_metrics(curve: DataFrame, runs: DataFrame) -> DataFrame:
+    """Return and risk of each run's portfolio, by the formulas of a single series."""
+    w = Window.partitionBy("run_id").orderBy("ts")
+    down = with_drawdown(curve.withColumn("symbol", F.lit("all")))
+    per_run = down.withColumn("_r", div(F.col("value"), F.lag("value").over(w)) - 1).groupBy("run_id", "symbols").agg(
+        F.count("*").alias("times"), F.max_by("value", "ts").alias("final_value"), F.stddev_samp("_r").alias("_sd"), F.count("_r").alias("_nr"), F.min("drawdown").alias("max_drawdown")
+    )
+    m = per_run.join(runs.select("run_id", "initial_capital", F.col("periods_per_year").cast("double").alias("_p")), "run_id")
+    m = m.withColumn("total_return", div("final_value", "initial_capital") - 1)
+    m = m.withColumn("annualized_return", F.col("total_return") * F.col("_p") / F.col("times"))
+    m = m.withColumn("volatility", F.when(F.col("_nr") >= 2, F.col("_sd") * F.sqrt("_p")))
+    sharpe = F.when(F.col("volatility") > 0, F.col("annualized_return") / F.col("volatility")).otherwise(0.0)
+    return m.select("run_id", "symbols", "times", "final_value", "total_return", "annualized_return", "volatility", sharpe.alias("sharpe_ratio"), "max_drawdown")
+
+
 def trade_metrics(series_keys: DataFrame, trades: DataFrame) -> DataFrame:
     """Per series: trade count, win rate, average win and loss, profit factor.
 

@@ -55,6 +55,7 @@ JOBS = {
     "retention": store.retention,
     "table_stats": store.table_stats,
     "fit_results_merge": fits.fit_results_merge,
+    "fit_metrics_update": fits.fit_metrics_update,
     "fit_results_best": fits.fit_results_best,
     "fit_results_summary": fits.fit_results_summary,
     "signal_pattern": strategy.signal_pattern,
@@ -64,6 +65,7 @@ JOBS = {
     "drawdown": strategy.drawdown,
     "return_metrics": strategy.return_metrics,
     "trade_metrics": strategy.trade_metrics,
+    "portfolio_report": strategy.portfolio_report,
     "feature_matrix": features.feature_matrix,
     "standardize_features": features.standardize_features,
     "cluster_scores": features.cluster_scores,
@@ -90,6 +92,7 @@ JOBS = {
     "segment_dtw_silhouette": models.segment_dtw_silhouette,
     "strategy_report": report.strategy_report,
     "bars_csv_export": ingest.bars_csv_export,
+    "redelivery_requests": ingest.redelivery_requests,
 }
 
 # Key columns of each job's result, used to compare results independent of order.
@@ -144,6 +147,7 @@ KEYS = {
     "retention": ("cutoff",),
     "table_stats": ("bar_rows",),
     "fit_results_merge": ("model_name", "version"),
+    "fit_metrics_update": ("model_name", "version", "metric"),
     "fit_results_best": ("model_name",),
     "fit_results_summary": ("model_type",),
     "signal_pattern": ("symbol", "ts"),
@@ -153,6 +157,7 @@ KEYS = {
     "drawdown": ("run_id", "symbol", "ts"),
     "return_metrics": ("run_id", "symbol"),
     "trade_metrics": ("run_id", "symbol"),
+    "portfolio_report": ("run_id",),
     "feature_matrix": ("symbol", "ts", "feature"),
     "standardize_features": ("symbol", "ts", "feature"),
     "cluster_scores": ("symbol",),
@@ -179,4 +184,5 @@ KEYS = {
     "segment_dtw_silhouette": ("points",),
     "strategy_report": ("run_id", "symbol"),
     "bars_csv_export": ("file_name",),
+    "redelivery_requests": ("symbol", "bar_interval", "from_ts"),
 }

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlewick.operators import fit_results as FR
 from candlewick.plans.common import table
@@ -24,6 +25,16 @@ def fit_results_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return FR.merge_records(stored.read()).select(*FR.MERGED_COLUMNS)
 
 
+def fit_metrics_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply fit records to the stored metrics of fits, quarter by quarter, and show how each metric changed since its registration."""
+    stored = FR.metric_store(spark, f"{run_folder(spark, 'fit_metrics')}/metrics")
+    records = table(spark, data_dir, "fit_results")
+    quarter = F.date_trunc("quarter", "created_at")
+    for row in records.select(quarter.alias("at")).distinct().orderBy("at").collect():
+        stored.upsert(FR.metrics_as_rows(records.where(quarter == row["at"])))
+    return FR.metric_history(stored.read())
+
+
 def fit_results_best(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model name, the best version by silhouette score and the newest version."""
     return FR.best_versions(merged_fit_results(spark, data_dir))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from candlewick.operators import patterns as P
 from candlewick.operators import strategy as ST
 from candlewick.plans.common import hourly_bars, table
-from candlewick.session import ship_code, state_root
+from candlewick.session import run_folder, ship_code, state_root
 
 
 def signal_pattern(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
@@ -87,3 +87,11 @@ def trade_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     series = supplied_series(spark, data_dir)
     t = _trades_checkpointed(spark, series)
     return ST.trade_metrics(series.select("run_id", "symbol").distinct(), t)
+
+
+def portfolio_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the value of every run's equally funded portfolio over time, and report its return and risk."""
+    path = f"{run_folder(spark, 'portfolios')}/values"
+    runs = table(spark, data_dir, "strategy_runs")
+    ST.portfolio_curve(equity_curve(spark, data_dir), runs).write.parquet(path)
+    return ST.portfolio_metrics(spark.read.parquet(path), runs)

@@ -142,3 +142,27 @@ class StoredTable:
             self.partition
         ).parquet(self.path)
         remove_own_folder(self.spark, staging)
+
+
+class MergedTable(StoredTable):
+    """A keyed table whose columns merge by rules of their own instead of newest wins.
+
+    ``rules`` maps each value column to ``min``, ``max`` or ``union`` (of
+    arrays, as sets). None of them depends on the order of batches or changes
+    when a batch comes again.
+    """
+
+    RULES = {
+        "min": F.min,
+        "max": F.max,
+        "union": lambda c: F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))),
+    }
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], rules: dict[str, str], partition: str):
+        super().__init__(spark, path, keys, (), partition=partition)
+        self.rules = rules
+
+    def newest_per_key(self, df: DataFrame) -> DataFrame:
+        """One row per key, its columns merged by their rules."""
+        merged = df.groupBy(*self.keys, self.partition).agg(*(self.RULES[rule](c).alias(c) for c, rule in self.rules.items()))
+        return merged.select(*df.columns)

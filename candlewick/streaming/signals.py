@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from candlewick.operators.bars import bars_from_trades
 from candlewick.operators.features import SIGNAL_VIEW
-from candlewick.operators.refresh import refreshed, state_table
+from candlewick.operators.refresh import refreshed, state_table, to_save
 from candlewick.sources.stored import StoredTable
 from candlewick.sources.tables import TICKS
 from candlewick.streaming.files import file_stream
@@ -40,9 +40,10 @@ def apply_trades(spark: SparkSession, trades: DataFrame, folder: str, number: in
         rebuilt = bars_from_trades(held.join(hours, ["symbol", "hour"], "left_semi")).withColumn("refresh", F.lit(number)).persist()
         bars.upsert(rebuilt)
         changed = hours.groupBy("symbol").agg(F.min("hour").alias("from_ts"))
-        rows, saved = refreshed(bars, states, changed)
+        rows = refreshed(bars, states, changed, SIGNAL_VIEW).persist()
         signals.upsert(rows.select("symbol", "ts", "close", *SIGNAL_VIEW, F.lit(number).alias("refresh")))
-        states.upsert(saved.withColumn("refresh", F.lit(number)))
+        states.upsert(to_save(rows, number))
+        rows.unpersist()
         rebuilt.unpersist()
     finally:
         trades.unpersist()
