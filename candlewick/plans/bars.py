@@ -11,6 +11,7 @@ from candlewick.functions.columns import BAR_VALUES
 from candlewick.operators import bars as B
 from candlewick.operators import indicators as I
 from candlewick.operators import market as M
+from candlewick.operators.similar import similar_windows
 from candlewick.plans.common import current, hourly_bars, table
 
 AS_OF = dt.datetime(2025, 6, 30, tzinfo=dt.timezone.utc)
@@ -124,3 +125,8 @@ def market_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """All symbols' hourly bars aligned on time as symbol -> value maps."""
     return M.market_wide(hourly_bars(spark, data_dir))
+
+
+def similar_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five earlier windows most like each symbol's newest 20 hourly closes, and what prices did next."""
+    return similar_windows(hourly_bars(spark, data_dir), length=20, ahead=20, count=5)

@@ -18,6 +18,7 @@ JOBS = {
     "market_overview": bars.market_overview,
     "market_correlation": bars.market_correlation,
     "market_wide": bars.market_wide,
+    "similar_history": bars.similar_history,
     "base_features": indicators.base_features,
     "bollinger": indicators.bollinger,
     "stochastic_williams": indicators.stochastic_williams,
@@ -110,6 +111,7 @@ KEYS = {
     "market_overview": ("symbol",),
     "market_correlation": ("symbol_a", "symbol_b"),
     "market_wide": ("ts",),
+    "similar_history": ("symbol", "rank"),
     "base_features": ("symbol", "ts"),
     "bollinger": ("symbol", "ts"),
     "stochastic_williams": ("symbol", "ts"),

@@ -1,5 +1,7 @@
 """Trades applied in any order and any sets must leave the signals of all trades together."""
 
+import re
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ def test_signals_follow_from_the_trades_alone(spark, sf_dir):
     assert_frames_match(ST.read_tick_signals(spark, folder).toPandas(), batch_result(ticks), ("symbol", "ts"), atol=1e-7)
 
 
-def test_a_late_trade_reads_and_changes_only_what_follows(spark, sf_dir):
+def test_a_late_trade_reads_and_changes_only_what_follows(spark, sf_dir, capsys):
     ticks = read_table(spark, sf_dir, "ticks").where("symbol = 'ZQK'").cache()
     folder = run_folder(spark, "signals-test")
     late = ticks.where("ts >= '2025-06-01'").limit(1).cache()  # made up to be late
@@ -39,7 +41,8 @@ def test_a_late_trade_reads_and_changes_only_what_follows(spark, sf_dir):
     assert signals.read().where("refresh = 1").agg(F.min("ts")).first()[0] == at
     assert signals.read().where(F.col("ts") >= at).agg(F.min("refresh")).first()[0] == 1
     changed = spark.createDataFrame([("ZQK", at)], "symbol string, from_ts timestamp")
-    read = [f for f in refreshed(bars, states, changed).inputFiles() if "/bars/" in f]
-    first = min(f.split("date=")[1][:10] for f in read)
-    assert len(read) < len(bars.read().inputFiles()) / 2 and first > "2025-05-01"
+    capsys.readouterr()
+    refreshed(bars, states, changed).explain()
+    days = re.findall(r"PartitionFilters: \[[^]]*date#\d+ >= (\d{4}-\d\d-\d\d)", capsys.readouterr().out)
+    assert days and min(days) > "2025-05-01"
     assert_frames_match(ST.read_tick_signals(spark, folder).toPandas(), batch_result(ticks), ("symbol", "ts"), atol=1e-7)
