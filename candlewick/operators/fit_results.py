@@ -58,6 +58,12 @@ def next_version(greatest_parts: Column) -> Column:
     return F.when(greatest_parts.isNull(), F.lit("1.0.0")).otherwise(bumped)
 
 
+def next_versions(records: DataFrame) -> DataFrame:
+    """``(model_name, next_version)``: what a new fit of each known name would be called."""
+    parts = records.select("model_name", version_parts(F.col("version")).alias("_parts"))
+    return parts.groupBy("model_name").agg(next_version(F.max("_parts")).alias("next_version"))
+
+
 def merge_records(records: DataFrame) -> DataFrame:
     """One row per (model_name, version) with merged metrics and the next version.
 
@@ -80,13 +86,7 @@ def merge_records(records: DataFrame) -> DataFrame:
         .groupBy(*key)
         .agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("metric", "value")))).alias("metrics"))
     )
-    names = (
-        records.select("model_name", version_parts(F.col("version")).alias("_parts"))
-        .groupBy("model_name")
-        .agg(F.max("_parts").alias("_greatest"))
-        .select("model_name", next_version(F.col("_greatest")).alias("next_version"))
-    )
-    merged = latest.join(metrics, key, "left").join(names, "model_name", "left")
+    merged = latest.join(metrics, key, "left").join(next_versions(records), "model_name", "left")
     return merged.select(
         "model_name",
         "version",

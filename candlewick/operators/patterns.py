@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.functions.columns import flag, guarded_greatest, guarded_least, roll, series_window
+from candlewick.functions.columns import div, flag, guarded_greatest, guarded_least, roll, series_window
 
 DOJI = ("doji", "long_legged_doji", "dragonfly_doji", "gravestone_doji")
 HAMMER = ("hammer", "hanging_man", "shooting_star", "inverted_hammer")
@@ -192,3 +192,27 @@ def pattern_summary(flags: DataFrame, names: Sequence[str] = ALL_PATTERNS) -> Da
     return sums.unpivot(["symbol", "bars"], list(names), "pattern", "hits").select(
         "symbol", "pattern", "hits", "bars"
     )
+
+
+def pattern_outcomes(flags: DataFrame, names: Sequence[str] = ALL_PATTERNS, horizons: Sequence[int] = (1, 5, 10, 20)) -> DataFrame:
+    """How prices moved after each pattern, over several numbers of bars, next to how they moved after any bar.
+
+    All symbols count together; a bar without a close that many bars later
+    doesn't count. Sums combine before the shuffle, one row per horizon and task.
+    """
+    w = series_window()
+    gains = F.array(*(F.struct(F.lit(h).alias("horizon"), (div(F.lead("close", h).over(w), F.col("close")) - 1).alias("gain")) for h in horizons))
+    moved = flags.select(*names, gains.alias("gains")).select(*names, F.inline("gains"))
+    gain = F.col("gain")
+    told = lambda hit: (F.count(F.when(hit, gain)), F.avg(F.when(hit, gain)), F.avg(F.when(hit & gain.isNotNull(), (gain > 0).cast("double"))))
+    as_struct = lambda hit: F.struct(*(c.alias(n) for c, n in zip(told(hit), ("hits", "mean_return", "share_up"))))
+    base = as_struct(F.lit(True)).alias("base")
+    sums = moved.groupBy("horizon").agg(base, F.array(*(F.struct(F.lit(n).alias("pattern"), as_struct(F.col(n) == 1).alias("after")) for n in names)).alias("all"))
+    # without bars there are no sums, but every pattern and horizon still has its row
+    every = flags.sparkSession.createDataFrame([(n, h) for n in names for h in horizons], "pattern string, horizon int")
+    found = every.join(sums.select("horizon", "base", F.inline("all")), ["pattern", "horizon"], "left")
+    count = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long")
+    return found.select(
+        "pattern", "horizon", count("after.hits").alias("hits"), "after.mean_return", "after.share_up",
+        count("base.hits").alias("base_bars"), F.col("base.mean_return").alias("base_return"), F.col("base.share_up").alias("base_share_up"),
+    )

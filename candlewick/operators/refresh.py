@@ -99,11 +99,11 @@ def _continued(bars: pd.DataFrame, states: pd.DataFrame) -> pd.DataFrame:
     return bars.assign(**found, obv=state["obv"], **{f"_after_{c}": v for c, v in state.items()}, _ends_day=ends)
 
 
-def refreshed(bars: StoredTable, states: StoredTable, changed: DataFrame, columns: Sequence[str] = FE.FEATURE_COLUMNS) -> DataFrame:
+def refreshed(bars: DataFrame, states: StoredTable, changed: DataFrame, columns: Sequence[str] = FE.FEATURE_COLUMNS) -> DataFrame:
     """Indicator rows from each series' first changed bar on, with the states to save.
 
-    ``bars`` is a stored table of one bar interval, by ``symbol`` and ``ts``;
-    ``changed`` has one row ``(symbol, from_ts)`` per series with changed bars.
+    ``bars`` are the stored bars of one interval, by ``symbol`` and ``ts``,
+    partitioned by ``date``; ``changed`` has one row ``(symbol, from_ts)`` per series with changed bars.
     Only days that a series needs are read. Persist the result: callers store
     both its ``columns`` and, through :func:`to_save`, its states.
     """
@@ -121,7 +121,7 @@ def refreshed(bars: StoredTable, states: StoredTable, changed: DataFrame, column
     start = F.coalesce(F.date_add("s.date", 1), F.least("first_date", "from_date"))
     need = need.select("symbol", "from_ts", start.alias("start_date"), "s").checkpoint()
     earliest = need.agg(F.min("start_date")).first()[0]
-    from_days = bars.read().where(F.col("date") >= F.lit(earliest)).join(need.select("symbol", "from_ts", "start_date"), "symbol")
+    from_days = bars.where(F.col("date") >= F.lit(earliest)).join(need.select("symbol", "from_ts", "start_date"), "symbol")
     windows = FE.window_indicators(from_days.where(F.to_date("ts") >= F.col("start_date")))
     windows = windows.select("symbol", "ts", *FE.BAR_VALUES, *(c for c in columns if c in windows.columns and c != "obv"))
     given = need.where("s is not null").select("symbol", "s.*").select("symbol", *(F.col(c).cast("double").alias(c) for c in STATE))

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import GaussianMixture
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.operators.fitting import best_of_starts
 
+#: Added to every variance of a mixture's components.
+RIDGE = 1e-6
+
 
 def transitions(labels: DataFrame, k: int = 4) -> DataFrame:
     """Row-normalised k x k counts of consecutive labels within each symbol.
@@ -78,7 +83,7 @@ def fit_mixture(
     tol_per_point: float = 1e-3,
     max_iter: int = 100,
 ):
-    """Best of ``starts`` full-covariance Gaussian mixture fits by log-likelihood.
+    """Best of ``starts`` full-covariance Gaussian mixture fits, with its log-likelihood over the points.
 
     EM stops when the mean log-likelihood per point changes by less than
     ``tol_per_point``; MLlib's tolerance applies to the summed log-likelihood,
@@ -94,30 +99,56 @@ def fit_mixture(
             model = GaussianMixture(
                 k=k, seed=s, tol=tol, maxIter=max_iter, featuresCol="v", probabilityCol="p", predictionCol="c"
             ).fit(data)
-            return model, model.summary.logLikelihood
+            return model, log_likelihood(model, data.select(vector_to_array("v").alias("x")), "x")
 
         return best_of_starts(fit_one, [seed + s for s in range(starts)], lambda a, b: a[1] > b[1], parallelism=1)
     finally:
         data.unpersist()
 
 
-def label_with(model, points: DataFrame, column: str = "features") -> DataFrame:
-    """Posteriors and the most likely component (smallest index on a tie).
+def _log_densities(model) -> Callable[[pd.Series], np.ndarray]:
+    """The log of weight times density of every component, for a series of points.
 
-    Densities are compared as logarithms, so points far from every component
-    still belong to the nearest one. Directions in which a component has no
-    spread are left out of its density, as in the fit.
+    Every variance gets a small ridge, as features that follow from each other
+    leave a component no spread in some direction.
     """
     parts = []
     for weight, row in zip(model.weights, model.gaussiansDF.collect()):
         values, vectors = np.linalg.eigh(row["cov"].toArray())
-        used = values > np.finfo(float).eps * len(values) * values.max()
-        parts.append((row["mean"].toArray(), vectors[:, used] / np.sqrt(values[used]), np.log(weight) - 0.5 * np.log(2 * np.pi * values[used]).sum()))
+        values = np.maximum(values, 0.0) + RIDGE
+        parts.append((row["mean"].toArray(), vectors / np.sqrt(values), np.log(weight) - 0.5 * np.log(2 * np.pi * values).sum()))
+
+    def logs(rows: pd.Series) -> np.ndarray:
+        x = np.array(rows.tolist(), float).reshape(len(rows), -1)
+        return np.column_stack([scale - 0.5 * (((x - mean) @ white) ** 2).sum(axis=1) for mean, white, scale in parts])
+
+    return logs
+
+
+def log_likelihood(model, points: DataFrame, column: str = "features") -> float:
+    """The log-likelihood of a mixture's parameters, summed over the points."""
+    logs = _log_densities(model)
+
+    @F.pandas_udf("double")
+    def density(rows: pd.Series) -> pd.Series:
+        each = logs(rows)
+        top = each.max(axis=1)
+        return pd.Series(top + np.log(np.exp(each - top[:, None]).sum(axis=1)))
+
+    return points.select(density(F.col(column)).alias("l")).agg(F.sum("l")).first()[0] or 0.0
+
+
+def label_with(model, points: DataFrame, column: str = "features") -> DataFrame:
+    """Posteriors and the most likely component (smallest index on a tie).
+
+    Densities are compared as logarithms, so points far from every component
+    still belong to the nearest one.
+    """
+    densities = _log_densities(model)
 
     @F.pandas_udf("array<double>")
     def posteriors(rows: pd.Series) -> pd.Series:
-        x = np.array(rows.tolist(), float).reshape(len(rows), -1)
-        logs = np.column_stack([scale - 0.5 * (((x - mean) @ white) ** 2).sum(axis=1) for mean, white, scale in parts])
+        logs = densities(rows)
         chances = np.exp(logs - logs.max(axis=1, keepdims=True))
         return pd.Series(list(chances / chances.sum(axis=1, keepdims=True)))
 

@@ -240,6 +240,41 @@ def return_metrics(equity: DataFrame, trades: DataFrame, runs: DataFrame) -> Dat
     )
 
 
+def walk_forward(series: DataFrame, test_share: float = 0.2) -> tuple[DataFrame, DataFrame]:
+    """Trade every run on a symbol's earlier bars and, from scratch, on its later ones.
+
+    ``series`` has one signal per run, symbol and bar. Returns the bounds of
+    each symbol's parts, and per run and symbol the return and number of trades
+    in each part. Symbols with a single bar are left out.
+    """
+    priced = series.where("close is not null")
+    w = Window.partitionBy(*SERIES)
+    bars = F.count("*").over(w)
+    learned = F.floor(bars * F.lit(str(1 - test_share)).cast("decimal(9,8)"))
+    later = F.row_number().over(w.orderBy("ts")) > learned
+    parts = priced.withColumn("later", later).withColumn("bars", bars).where("bars >= 2").drop("bars")
+    tested = F.when(F.col("later"), F.col("ts"))
+    bounds = parts.groupBy("symbol").agg(F.min(tested).alias("split_ts"), F.min_by("close", tested).alias("first_close"), F.max_by("close", tested).alias("last_close"))
+    results = parts.select(*SERIES).distinct()
+    for name, part in (("train", ~F.col("later")), ("test", F.col("later"))):
+        trades = cut_trades(parts.where(part).drop("later"))
+        earned = trades.groupBy(*SERIES).agg((F.product(1 + F.col("profit_pct")) - 1).alias(f"{name}_return"), F.count("*").alias(f"{name}_trades"))
+        results = results.join(earned, list(SERIES), "left").fillna(0, [f"{name}_return", f"{name}_trades"])
+    return bounds, results
+
+
+def chosen_runs(bounds: DataFrame, results: DataFrame, same: float = 1e-9) -> DataFrame:
+    """Per symbol the run with the best return on earlier bars, and what it did on the later ones.
+
+    Of runs whose returns differ by no more than ``same`` the smallest ``run_id`` wins.
+    """
+    best = results.groupBy("symbol").agg(F.max("train_return").alias("_best"), F.count("*").alias("candidates"))
+    near = results.join(best, "symbol").where(F.col("train_return") >= F.col("_best") - same)
+    won = near.groupBy("symbol").agg(F.min_by(F.struct(*results.columns, "candidates"), "run_id").alias("w")).select("w.*")
+    held = div("last_close", "first_close") - 1
+    return won.join(bounds, "symbol").select("symbol", "split_ts", "candidates", "run_id", "train_return", "test_return", "test_trades", held.alias("test_buy_hold"))
+
+
 def portfolio_curve(equity: DataFrame, runs: DataFrame) -> DataFrame:
     """The value of each run's equally funded symbols together, at every time that one of them has.
 

@@ -87,20 +87,23 @@ def _rounds(blocks: DataFrame, state: DataFrame, sums: Callable, update: Callabl
             told = [sums(np.frombuffer(x).reshape(-1, d), np.frombuffer(p).reshape(starts, k, -1)) for x, d, p in zip(b["x"], b["d"], b["params"])]
             yield b.drop(columns=["x"]).assign(sums=[_packed(t) for t in told])
 
-    def renew(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("block")
-        first = rows.iloc[0]
-        total = sum(np.frombuffer(s) for s in rows["sums"]).reshape(starts, k, -1)
-        params, scores, done = update(total, np.frombuffer(first["params"]).reshape(starts, k, -1), np.frombuffer(first["scores"]), int(first["n"]), int(first["d"]))
-        return pd.DataFrame([(first["symbol"], first["n"], first["d"], _packed(params), _packed(scores), bool(done))], columns=["symbol", "n", "d", "params", "scores", "done"])
+    def renewed(last: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
+        def renew(rows: pd.DataFrame) -> pd.DataFrame:
+            rows = rows.sort_values("block")
+            first = rows.iloc[0]
+            total = sum(np.frombuffer(s) for s in rows["sums"]).reshape(starts, k, -1)
+            params, scores, done = update(total, np.frombuffer(first["params"]).reshape(starts, k, -1), np.frombuffer(first["scores"]), int(first["n"]), int(first["d"]), last)
+            return pd.DataFrame([(first["symbol"], first["n"], first["d"], _packed(params), _packed(scores), bool(done))], columns=["symbol", "n", "d", "params", "scores", "done"])
+
+        return renew
 
     state = state.checkpoint()
-    for _ in range(most):
+    for number in range(most):
         going = state.where("not done")
         if going.isEmpty():
             break
         told = blocks.select("symbol", "block", "x").join(going, "symbol").mapInPandas(compare, f"symbol string, block long, {STATE.partition(', ')[2]}, sums binary")
-        state = told.groupBy("symbol").applyInPandas(renew, STATE).unionByName(state.where("done")).checkpoint()
+        state = told.groupBy("symbol").applyInPandas(renewed(number == most - 1), STATE).unionByName(state.where("done")).checkpoint()
     return state
 
 
@@ -116,7 +119,7 @@ def _cluster_sums(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([mine.sum(1)[..., None], np.where(mine, apart, 0.0).sum(1)[..., None], np.einsum("snk,nd->skd", mine.astype(float), x)], axis=2)
 
 
-def _next_centres(total, centres, scores, n, d):
+def _next_centres(total, centres, scores, n, d, last):
     """The means of the clusters; done when no centre of any start moves."""
     points = total[:, :, :1]
     means = np.where(points > 0, total[:, :, 2:] / np.maximum(points, 1), centres)
@@ -151,7 +154,7 @@ def _mixture_sums(x: np.ndarray, params: np.ndarray) -> np.ndarray:
     return np.array(out)
 
 
-def _next_mixture(total, params, scores, n, d, tolerance=1e-3):
+def _next_mixture(total, params, scores, n, d, last, tolerance=1e-3):
     """Weights, means and covariances; a start stops when the log-likelihood per point moves by less than the tolerance."""
     held = np.maximum(total[:, :, :1], 1e-10)
     means = total[:, :, 1 : 1 + d] / held
@@ -160,10 +163,10 @@ def _next_mixture(total, params, scores, n, d, tolerance=1e-3):
     low = np.linalg.eigvalsh(spread).min(2)
     spread += np.maximum(0.0, RIDGE - low)[..., None, None] * np.eye(d)  # rounding can leave less than the ridge
     reached = -total[:, 0, -1]
-    still = np.abs(reached - scores) < tolerance * n
+    still = (np.abs(reached - scores) < tolerance * n) | last
     new = np.concatenate([held / n, means, spread.reshape(*held.shape[:2], d * d)], axis=2)
-    # scores are those of the parameters before the last step, so these are kept where a start stops
-    return np.where(still[:, None, None], params, new), np.where(still, scores, reached), still.all()
+    # the likelihood is that of the parameters before this step, so these are kept where a start stops
+    return np.where(still[:, None, None], params, new), reached, still.all()
 
 
 def _best(state: DataFrame, starts: int, k: int, columns: str, unpack: Callable) -> DataFrame:

@@ -43,6 +43,7 @@ JOBS = {
     "three_bar_patterns": patterns.three_bar_patterns,
     "all_patterns": patterns.all_patterns,
     "pattern_summary": patterns.pattern_summary,
+    "pattern_outcomes": patterns.pattern_outcomes,
     "pattern_views": patterns.pattern_views,
     "quality_gate": quality.quality_gate,
     "clean_bars": quality.clean_bars,
@@ -67,6 +68,7 @@ JOBS = {
     "return_metrics": strategy.return_metrics,
     "trade_metrics": strategy.trade_metrics,
     "portfolio_report": strategy.portfolio_report,
+    "strategy_walk_forward": strategy.strategy_walk_forward,
     "feature_matrix": features.feature_matrix,
     "standardize_features": features.standardize_features,
     "cluster_scores": features.cluster_scores,
@@ -90,10 +92,13 @@ JOBS = {
     "regime_predict": models.regime_predict,
     "silhouette_sampled": models.silhouette_sampled,
     "cluster_comparison": models.cluster_comparison,
+    "register_symbol_models": models.register_symbol_models,
     "segment_dtw_silhouette": models.segment_dtw_silhouette,
     "strategy_report": report.strategy_report,
     "bars_csv_export": ingest.bars_csv_export,
     "redelivery_requests": ingest.redelivery_requests,
+    "nightly_signals": ingest.nightly_signals,
+    "bars_upsert_replay": ingest.bars_upsert_replay,
 }
 
 # Key columns of each job's result, used to compare results independent of order.
@@ -136,6 +141,7 @@ KEYS = {
     "three_bar_patterns": ("symbol", "ts"),
     "all_patterns": ("symbol", "ts"),
     "pattern_summary": ("symbol", "pattern"),
+    "pattern_outcomes": ("pattern", "horizon"),
     "pattern_views": ("symbol", "ts"),
     "quality_gate": ("batch_id",),
     "clean_bars": ("symbol", "bar_interval", "ts"),
@@ -160,6 +166,7 @@ KEYS = {
     "return_metrics": ("run_id", "symbol"),
     "trade_metrics": ("run_id", "symbol"),
     "portfolio_report": ("run_id",),
+    "strategy_walk_forward": ("symbol",),
     "feature_matrix": ("symbol", "ts", "feature"),
     "standardize_features": ("symbol", "ts", "feature"),
     "cluster_scores": ("symbol",),
@@ -183,8 +190,11 @@ KEYS = {
     "regime_predict": ("symbol", "ts"),
     "silhouette_sampled": ("points",),
     "cluster_comparison": ("method",),
+    "register_symbol_models": ("model_name",),
     "segment_dtw_silhouette": ("points",),
     "strategy_report": ("run_id", "symbol"),
     "bars_csv_export": ("file_name",),
     "redelivery_requests": ("symbol", "bar_interval", "from_ts"),
+    "nightly_signals": ("symbol",),
+    "bars_upsert_replay": ("symbol", "bar_interval", "ts"),
 }

@@ -52,3 +52,8 @@ def pattern_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def pattern_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per bar, the number of bullish, bearish and reversal flags that fire."""
     return P.pattern_counts(P.with_patterns(hourly_bars(spark, data_dir)))
+
+
+def pattern_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How prices moved 1, 5, 10 and 20 bars after each pattern, next to all bars."""
+    return P.pattern_outcomes(P.with_patterns(hourly_bars(spark, data_dir)))

@@ -95,3 +95,17 @@ def portfolio_report(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = table(spark, data_dir, "strategy_runs")
     ST.portfolio_curve(equity_curve(spark, data_dir), runs).write.parquet(path)
     return ST.portfolio_metrics(spark.read.parquet(path), runs)
+
+
+def strategy_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose each symbol's best run on its earlier bars and report how it does on the later ones.
+
+    The returns of all runs on both parts are written to a table first.
+    """
+    ship_code(spark)
+    path = f"{run_folder(spark, 'walk_forward')}/returns"
+    bounds, results = ST.walk_forward(supplied_series(spark, data_dir).checkpoint())
+    results.write.parquet(path)
+    strategies = table(spark, data_dir, "strategy_runs").select("run_id", "strategy")
+    chosen = ST.chosen_runs(bounds, spark.read.parquet(path)).join(strategies, "run_id")
+    return chosen.select("symbol", "split_ts", "candidates", "run_id", "strategy", "train_return", "test_return", "test_trades", "test_buy_hold")

@@ -11,7 +11,7 @@ writer per table is assumed.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,6 +71,11 @@ class StoredTable:
         named = column.isin([v for v in values if v is not None])
         return named | column.isNull() if None in values else named
 
+    def read_partitions(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that ``rows`` fall in; the scan reads no others."""
+        touched = [r[0] for r in self.with_partition(rows).select(self.partition).distinct().collect()]
+        return self.read().where(self._in_partitions(touched))
+
     def with_partition(self, df: DataFrame) -> DataFrame:
         if self.partition in df.columns:
             return df
@@ -126,6 +131,19 @@ class StoredTable:
             batch = old.unionByName(batch.select(*old.columns))
         self._replace_partitions(self.newest_per_key(batch))
 
+    def replace(self, rows: DataFrame, stays: Callable[[DataFrame], DataFrame]) -> None:
+        """Put ``rows`` in place of stored ones.
+
+        Of the partitions that ``rows`` fall in, the stored rows that ``stays``
+        returns are kept; other partitions are neither read nor written.
+        """
+        if rows.isEmpty():
+            return
+        rows = self.with_partition(rows)
+        if self.exists():
+            rows = stays(self.read_partitions(rows)).select(*rows.columns).unionByName(rows)
+        self._replace_partitions(rows)
+
     def rewrite(self, keep) -> None:
         """Rewrite the whole table with only the rows matching ``keep``.
 

@@ -40,7 +40,7 @@ def apply_trades(spark: SparkSession, trades: DataFrame, folder: str, number: in
         rebuilt = bars_from_trades(held.join(hours, ["symbol", "hour"], "left_semi")).withColumn("refresh", F.lit(number)).persist()
         bars.upsert(rebuilt)
         changed = hours.groupBy("symbol").agg(F.min("hour").alias("from_ts"))
-        rows = refreshed(bars, states, changed, SIGNAL_VIEW).persist()
+        rows = refreshed(bars.read(), states, changed, SIGNAL_VIEW).persist()
         signals.upsert(rows.select("symbol", "ts", "close", *SIGNAL_VIEW, F.lit(number).alias("refresh")))
         states.upsert(to_save(rows, number))
         rows.unpersist()

@@ -6,7 +6,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from candlewick.operators import features as FE
+from candlewick.operators import nightly as N
+from candlewick.operators import store as S
 from candlewick.operators.bars import bars_from_trades
+from candlewick.operators.ingest import split_files
 from candlewick.operators.refresh import refreshed
 from candlewick.session import run_folder
 from candlewick.sources.tables import read_table
@@ -42,7 +45,29 @@ def test_a_late_trade_reads_and_changes_only_what_follows(spark, sf_dir, capsys)
     assert signals.read().where(F.col("ts") >= at).agg(F.min("refresh")).first()[0] == 1
     changed = spark.createDataFrame([("ZQK", at)], "symbol string, from_ts timestamp")
     capsys.readouterr()
-    refreshed(bars, states, changed).explain()
+    refreshed(bars.read(), states, changed).explain()
     days = re.findall(r"PartitionFilters: \[[^]]*date#\d+ >= (\d{4}-\d\d-\d\d)", capsys.readouterr().out)
     assert days and min(days) > "2025-05-01"
     assert_frames_match(ST.read_tick_signals(spark, folder).toPandas(), batch_result(ticks), ("symbol", "ts"), atol=1e-7)
+
+
+def test_a_second_night_with_the_same_files_writes_nothing(spark, sf_dir):
+    deliveries = read_table(spark, sf_dir, "bar_deliveries").cache()
+    folder = run_folder(spark, "nightly-test")
+    middle = sorted(r[0] for r in split_files(deliveries)[0].where("bar_interval = '1h'").select("batch_id").distinct().collect())
+    early = deliveries.where(F.col("batch_id") != middle[len(middle) // 2])  # the file left out changes earlier bars
+    assert N.run_night(spark, early, folder) and N.run_night(spark, deliveries, folder)
+    tables = ("bars", "features", "states", "quarantine")
+    files = lambda: {f for t in tables for f in spark.read.parquet(f"{folder}/{t}").inputFiles()}
+    before, told = files(), sorted(map(tuple, N.newest_signals(spark, folder).collect()), key=str)
+    assert not N.run_night(spark, deliveries, folder)
+    assert files() == before and sorted(map(tuple, N.newest_signals(spark, folder).collect()), key=str) == told
+
+    bars = N.hourly_stored(spark, folder)
+    expected = FE.all_indicators(bars)
+    held = spark.read.parquet(f"{folder}/features").select("symbol", "ts", "feature_name", "feature_value")
+    long = S.wide_to_long(expected, FE.FEATURE_COLUMNS, F.current_timestamp()).select(*held.columns)
+    assert_frames_match(held.toPandas(), long.toPandas(), ("symbol", "ts", "feature_name"), atol=1e-7)
+    last = expected.join(bars.groupBy("symbol").agg(F.max("ts").alias("ts")), ["symbol", "ts"])
+    shown = ("symbol", "close", "rsi_14", "macd_cross", "sma_cross_20_50", "ema_cross_12_26", "bb_position")
+    assert_frames_match(N.newest_signals(spark, folder).select(*shown).toPandas(), last.select(*shown).toPandas(), ("symbol",), atol=1e-7)
