@@ -85,4 +85,4 @@ def assign_shards(records: DataFrame, order: list[str], size: str = "size", shar
     ).checkpoint()
     first = {r[0]: r[1] for r in placed.groupBy("shard").agg(F.min("_rank")).collect()}
     starts = F.element_at(F.lit([first.get(s, 0) for s in range(shards)]), F.col("shard") + 1)
-    return placed.withColumn("slot", F.col("_rank") - starts).drop("_rank")
+    return placed.withColumn("slot", (F.col("_rank") - starts).cast("long")).drop("_rank")
