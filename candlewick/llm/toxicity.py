@@ -2,9 +2,9 @@
 
 Words are compared by the letter subsequences they share, gaps allowed, so an
 insult is still recognised with another ending, a letter left out or characters
-put between. A sentence's kernel sums over its words. As the kernel is a product
-of feature vectors, the machine is trained on these vectors themselves: it has
-one weight per subsequence, and scoring a text costs one lookup per known word.
+put between. A sentence's kernel sums over its words. The machine knows words by
+their kernel values against some landmark words (the Nyström method), which are
+drawn from the labelled texts of every language.
 """
 
 from __future__ import annotations
@@ -26,22 +26,26 @@ from candlewick.session import ship_code
 
 #: Subsequences have so many letters within a span; each letter skipped weighs them down.
 ORDER, SPAN, DECAY = 4, 6, 0.5
+#: The kernel of two words is the cosine of their subsequences, raised to this power.
+POWER = 3
 #: Letters a to z, then classes for all others, then the mark for a word's start.
 LETTERS, MARK = 40, 39
-#: Subsequences that fewer texts hold say nothing about other texts.
-LEAST_TEXTS = 10
-RIDGE = 20.0
+#: Landmarks of each language: words that toxic texts hold more often than clean ones, and words drawn at random.
+TELLING, RANDOM = 30, 30
+RIDGE = 1.0
 #: Share of the sample that only tells how margins turn into probabilities.
 HELD_OUT = 0.3
 #: So many sentences tell whether a text is toxic: one alone can have a doubtful word by chance, and long texts have many such.
 WORST = 3
 #: How far apart the logits of average toxic and clean texts are.
 SHARPNESS = 10.0
-#: Training reads this many toxic and twice as many clean documents at most, one window of so many characters from each.
-SAMPLE, SAMPLE_CHARS = 1200, 8000
+#: Training reads this many toxic and twice as many clean documents at most, and of each so many sentences from its whole text.
+SAMPLE, SENTENCES = 1200, 120
+#: A sentence for training; longer ones are taken in parts.
+_PART = r"[^\n]{1,400}?(?:[.!?]\s|\n|\z)|[^\n]{1,400}"
 #: Documents of one language are ranked in so many parts, each by itself.
 SLICES = 4
-#: Longer words are scored in overlapping parts of this length.
+#: Longer words are compared in overlapping parts of this length.
 WORD_CHARS = 40
 WORDS = 1_000_000
 _SENTENCE = re.compile(r"[.!?]\s|\n")
@@ -70,14 +74,69 @@ def _subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
         sub.append(reduce(lambda code, i: code * LETTERS + codes[at + i], steps, codes[at]))
         weight.append(np.full(len(at), DECAY ** (far + 1 - ORDER), np.float32))
     own, sub, weight = map(np.concatenate, (own, sub, weight))
+    both = own * LETTERS**ORDER + sub
+    order = np.argsort(both)
+    both = both[order]
+    new = np.flatnonzero(np.diff(both, prepend=-1))  # a word may hold a subsequence several times
+    if len(new):
+        own, sub, weight = own[order[new]], sub[order[new]], np.add.reduceat(weight[order], new)
     norm = np.sqrt(np.bincount(own, weight**2, len(words)))
     return own, sub, (weight / norm[own]).astype(np.float32)
 
 
+class Landmarks:
+    """Words that others are compared with, as an index from subsequences to landmarks."""
+
+    def __init__(self, words: list[str]) -> None:
+        own, sub, weight = _subsequences(words)
+        order = np.argsort(sub, kind="stable")
+        self.words, self.own, self.weight = words, own[order], weight[order]
+        self.first = np.append(0, np.cumsum(np.bincount(sub, minlength=LETTERS**ORDER))).astype(np.int32)
+
+    def kernel(self, words: list[str]) -> np.ndarray:
+        """Kernel values of each word with each landmark; a long word counts as the part that is most alike."""
+        half = WORD_CHARS // 2
+        parts = [(k, w[at : at + WORD_CHARS]) for k, w in enumerate(words) for at in range(0, max(1, len(w) - half), half)]
+        out = np.zeros((len(words), len(self.words)), np.float32)
+        for start in range(0, len(parts), 4000):
+            owner, some = zip(*parts[start : start + 4000])
+            own, sub, weight = _subsequences(list(some))
+            first, size = self.first[sub], self.first[sub + 1] - self.first[sub]
+            ends = np.cumsum(size)
+            posts = np.arange(size.sum()) + np.repeat(first - ends + size, size)
+            cell = np.repeat(own * len(self.words), size) + self.own[posts]
+            cosine = np.bincount(cell, np.repeat(weight, size) * self.weight[posts], len(some) * len(self.words)).astype(np.float32)
+            words_of, starts = np.unique(owner, return_index=True)
+            best = cosine.reshape(len(some), -1)
+            if len(starts) < len(some):
+                best = np.maximum.reduceat(best, starts)
+            out[words_of] = np.maximum(out[words_of], reduce(np.multiply, [best] * POWER))
+        return out
+
+
+def draw_landmarks(texts: list[str], toxic: np.ndarray, langs: list[str | None], rng: np.random.Generator) -> list[str]:
+    """From each language with toxic and clean texts, the words that tell them apart best, and random ones."""
+    drawn: dict[str, None] = {}
+    for lang in sorted(set(langs), key=str):
+        holders, texts_of = (Counter(), Counter()), [0, 0]
+        for text, label, own in zip(texts, toxic, langs):
+            if own == lang:
+                texts_of[label] += 1
+                holders[label].update({w[:WORD_CHARS] for s in sentences(text) for w in s})
+        if all(texts_of):
+            clean, bad = holders
+            telling = {w: (n / texts_of[1] - clean[w] / texts_of[0]) / (n + clean[w] + 1) ** 0.5 for w, n in bad.items()}
+            drawn |= dict.fromkeys(nlargest(TELLING, sorted(telling), key=telling.__getitem__))
+            words = sorted(clean.keys() | bad.keys())
+            drawn |= dict.fromkeys(words[i] for i in rng.choice(len(words), min(RANDOM, len(words)), replace=False))
+    return [w for w in drawn if sum(map(str.isalpha, w)) >= ORDER - 1]  # shorter words have no subsequence
+
+
 @dataclass
 class ToxicityModel:
-    """Weights of the folded machine, and how a document's margin turns into a probability."""
+    """Weights of the landmarks, and how a document's margin turns into a probability."""
 
+    landmarks: Landmarks | None
     weights: np.ndarray
     bias: float
     slope: float = 1.0
@@ -89,17 +148,14 @@ class ToxicityModel:
         if len(self.known) > WORDS:
             self.known.clear()
         new = list(words - self.known.keys())
-        for start in range(0, len(new), 5000):
-            some = new[start : start + 5000]
-            parts = [(k, w[at : at + WORD_CHARS]) for k, w in enumerate(some) for at in range(0, max(1, len(w) - WORD_CHARS // 2), WORD_CHARS // 2)]
-            own, sub, weight = _subsequences([p for _, p in parts])
-            each = np.bincount(own, weight * self.weights[sub], len(parts))
-            best = np.full(len(some), -np.inf)
-            np.maximum.at(best, [k for k, _ in parts], each)
-            self.known.update(zip(some, best.tolist()))
+        for start in range(0, len(new), 4000):
+            some = new[start : start + 4000]
+            self.known.update(zip(some, (self.landmarks.kernel(some) @ self.weights).tolist()))
 
     def margins(self, texts: list[str]) -> np.ndarray:
         """The margins of each text's worst sentences, summed up; 0 for a text without toxic ones."""
+        if not self.landmarks:
+            return np.zeros(len(texts))
         read = [sentences(t) for t in texts]
         self._learn({w for text in read for s in text for w in s})
         get = self.known.__getitem__
@@ -111,50 +167,42 @@ class ToxicityModel:
 
 
 class _Sentences:
-    """Vectors of the sentences of some texts: the sums of their words' subsequences, then a 1 for the bias."""
+    """Vectors of the sentences of some texts: the sums of their words' landmark coordinates, then a 1 for the bias."""
 
-    def __init__(self, texts: list[str], toxic: np.ndarray) -> None:
+    def __init__(self, texts: list[str], toxic: np.ndarray, landmarks: Landmarks, whiten: np.ndarray) -> None:
         """Sentences that repeat count once, so a passage that was copied a lot has no more weight than others."""
         numbers: dict[str, int] = {}
         seen: set[int] = set()
-        words, lengths, texts_of = array("i"), array("i"), array("i")
-        for number, (text, label) in enumerate(zip(texts, toxic)):
+        words, lengths, labels = array("i"), array("i"), array("b")
+        for text, label in zip(texts, toxic):
             for s in sentences(text):
                 if (known := hash((label, *s))) not in seen:
                     seen.add(known)
-                    words.extend(numbers.setdefault(w[:WORD_CHARS], len(numbers)) for w in s)
+                    words.extend(numbers.setdefault(w, len(numbers)) for w in s)
                     lengths.append(len(s))
-                    texts_of.append(number)
-        self.text, self.word = np.array(texts_of, np.int64), np.array(words, np.int32)
+                    labels.append(label)
+        self.toxic, self.word = np.array(labels, bool), np.array(words, np.int32)
         self.sentence = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
-        self.words, vocabulary = len(numbers), list(numbers)
-        parts = [(np.empty(0, np.int32), np.empty(0, np.int32), np.empty(0, np.float32))]
-        for start in range(0, self.words, 5000):
-            own, sub, weight = _subsequences(vocabulary[start : start + 5000])
-            parts.append(((own + start).astype(np.int32), sub.astype(np.int32), weight))
-        own, sub, weight = map(np.concatenate, zip(*parts))
-        holders = np.bincount(np.unique(self.text[self.sentence] * max(1, self.words) + self.word) % max(1, self.words), minlength=self.words)
-        self.seen = np.flatnonzero(np.bincount(sub, holders[own], LETTERS**ORDER) >= LEAST_TEXTS)
-        place = np.full(LETTERS**ORDER, -1, np.int32)
-        place[self.seen] = np.arange(len(self.seen))
-        at = place[sub]
-        self.own, self.weight, self.at = own[at >= 0], weight[at >= 0], at[at >= 0]
+        self.at = np.empty((len(numbers), whiten.shape[1]), np.float32)
+        vocabulary = list(numbers)
+        for start in range(0, len(vocabulary), 4000):
+            self.at[start : start + 4000] = landmarks.kernel(vocabulary[start : start + 4000]) @ whiten
 
     def times(self, w: np.ndarray) -> np.ndarray:
         """The product of each sentence's vector with ``w``."""
-        each = np.bincount(self.own, self.weight * w[self.at], self.words)
-        return np.bincount(self.sentence, each[self.word], len(self.text)) + w[-1]
+        each = self.at @ w[:-1].astype(np.float32)
+        return np.bincount(self.sentence, each[self.word], len(self.toxic)) + w[-1]
 
     def summed(self, r: np.ndarray) -> np.ndarray:
         """The sum of the sentences' vectors, each times its number in ``r``."""
-        each = np.bincount(self.word, r[self.sentence], self.words)
-        return np.append(np.bincount(self.at, self.weight * each[self.own], len(self.seen)), r.sum())
+        each = np.bincount(self.word, r[self.sentence], len(self.at))
+        return np.append(each.astype(np.float32) @ self.at, r.sum())
 
 
 def _newton(x: _Sentences, y: np.ndarray, cost: np.ndarray) -> np.ndarray:
     """The support vector machine with squared hinge loss: solve for its active rows by conjugate gradients, go as far as that helps, repeat."""
-    w, margin = np.zeros(len(x.seen) + 1), np.zeros(len(y))
-    ridge = np.append(np.full(len(x.seen), RIDGE), 0.0)
+    w, margin = np.zeros(x.at.shape[1] + 1), np.zeros(len(y))
+    ridge = np.append(np.full(x.at.shape[1], RIDGE), 0.0)
     loss = lambda w, margin: ridge @ w**2 + cost @ np.maximum(0, 1 - y * margin) ** 2
     for _ in range(12):
         active = cost * (y * margin < 1)
@@ -176,24 +224,29 @@ def _newton(x: _Sentences, y: np.ndarray, cost: np.ndarray) -> np.ndarray:
     return w
 
 
-def train(texts: list[str], toxic: list[int], counts: list[float] | None = None, seed: int = 1) -> ToxicityModel:
+def train(texts: list[str], toxic: list[int], langs: list[str | None] | None = None, counts: list[float] | None = None, seed: int = 1) -> ToxicityModel:
     """Fit the machine on texts with a label; ``counts`` says how many texts each one stands for.
 
+    Landmarks are drawn per language in ``langs``; without it all texts count as one language.
     A sentence has the label of its text. Sentences of toxic texts that are
     clean themselves resemble those of clean texts, which outweigh them. The
     probabilities come from texts that the machine has not seen.
     """
     labels = np.array(toxic, int)
     share = np.ones(len(labels)) if counts is None else np.array(counts, float)
-    held = np.random.default_rng(seed).random(len(labels)) < HELD_OUT
-    x = _Sentences([t for t, out in zip(texts, held) if not out], labels[~held])
-    bad = labels[~held][x.text] == 1
-    if not bad.any() or bad.all():
-        return ToxicityModel(np.zeros(LETTERS**ORDER, np.float32), -1.0)
+    rng = np.random.default_rng(seed)
+    held = rng.random(len(labels)) < HELD_OUT
+    seen = [t for t, out in zip(texts, held) if not out]
+    words = draw_landmarks(seen, labels[~held], [g for g, out in zip(langs or [None] * len(texts), held) if not out], rng)
+    if not words:
+        return ToxicityModel(None, np.zeros(0), -1.0)
+    landmarks = Landmarks(words)
+    size, way = np.linalg.eigh(landmarks.kernel(words).astype(float))
+    whiten = (way[:, size > 1e-3] / np.sqrt(size[size > 1e-3])).astype(np.float32)
+    x = _Sentences(seen, labels[~held], landmarks, whiten)
+    bad = x.toxic
     w = _newton(x, np.where(bad, 1.0, -1.0), np.where(bad, 0.5 * (~bad).sum() / bad.sum(), 1.0))
-    weights = np.zeros(LETTERS**ORDER, np.float32)
-    weights[x.seen] = w[:-1]
-    model = ToxicityModel(weights, float(w[-1]))
+    model = ToxicityModel(landmarks, whiten @ w[:-1].astype(np.float32), float(w[-1]))
     unseen = [t for t, out in zip(texts, held) if out]
     margin, label, share = np.concatenate([model.margins(unseen[i : i + 50]) for i in range(0, len(unseen), 50)] or [np.zeros(0)]), labels[held], share[held]
     if 0 < label.sum() < len(label):
@@ -215,7 +268,9 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     At most ``SAMPLE`` toxic and twice as many clean documents are drawn by a
     hash of their key, as many of each language as there are or as its equal
     share; without a column ``lang`` all count as one language. The driver
-    gets one window of ``SAMPLE_CHARS`` of each.
+    gets at most ``SENTENCES`` sentences of each, drawn from the whole text by a
+    hash. Rows with a null key, text or label teach nothing; repeated rows count
+    as often as they occur; other columns are ignored.
     """
     at = F.xxhash64("key")
     own = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), (F.col(lang) if lang in docs.columns else F.lit("")).alias("lang")).where(F.length("text") > 0)
@@ -225,16 +280,20 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     part = Window.partitionBy("lang", "toxic", F.pmod(at, F.lit(SLICES))).orderBy(at, "key")
     ranked = labelled.withColumn("rank", F.row_number().over(part)).where(F.col("rank") <= 2 * SAMPLE // SLICES)
     drawn = [ranked.where(F.col("toxic") == label).orderBy("rank", at, "key").limit(most).select("key", "toxic") for label, most in ((1, SAMPLE), (0, 2 * SAMPLE))]
-    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(1))).cast("int") + 1
+    parts = F.transform(F.regexp_extract_all("text", F.lit(_PART), F.lit(0)), lambda s: F.struct(F.xxhash64(s).alias("at"), s.alias("sentence")))
+    some = F.array_join(F.slice(F.array_sort(parts), 1, SENTENCES)["sentence"], "\n")
     joined = own.join(F.broadcast(drawn[0].unionByName(drawn[1])), "key")
-    rows = joined.select(at.alias("at"), F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("text"), "toxic", "lang").orderBy("at", "text").limit(3 * SAMPLE).collect()
+    rows = joined.select(at.alias("at"), some.alias("text"), "toxic", "lang").orderBy("at", "text").limit(3 * SAMPLE).collect()
     taken = Counter((r["lang"], r["toxic"]) for r in rows)
     counts = [groups[r["lang"], r["toxic"]] / taken[r["lang"], r["toxic"]] for r in rows]
-    return train([r["text"] for r in rows], [r["toxic"] for r in rows], counts) if rows else None
+    return train([r["text"] for r in rows], [r["toxic"] for r in rows], [r["lang"] for r in rows], counts) if rows else None
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel | None, text: str = "text", to: str = "toxicity") -> DataFrame:
-    """Add the probability that each whole text is toxic: null and empty texts score low, all texts 0 without a model."""
+    """Add the probability that each whole text is toxic: null and empty texts score low, all texts 0 without a model.
+
+    Every row is kept, repeated ones too, with its other columns; a column named ``to`` is replaced.
+    """
     ship_code(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

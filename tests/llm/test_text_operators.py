@@ -3,6 +3,8 @@
 import math
 import os
 import random
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -235,12 +237,36 @@ def test_languages_on_held_out_documents(spark, docs, empty, small_dir):
     assert languages.fit(empty) is None and languages.with_language(docs, None).first()["language"]["lang"] == "und"
 
 
+def test_word_kernel_equals_a_brute_force_one():
+    def vector(word: str) -> Counter:
+        marked, found = "^" + word, Counter()
+        for at in combinations(range(len(marked)), 4):
+            if at[-1] - at[0] < 6:
+                found["".join(marked[i] for i in at)] += 0.5 ** (at[-1] - at[0] - 3)
+        return found
+
+    def cosine(a: Counter, b: Counter) -> float:
+        size = math.sqrt(sum(v * v for v in a.values()) * sum(v * v for v in b.values()))
+        return sum(v * b[k] for k, v in a.items()) / size if size else 0.0
+
+    known, others = ["banana", "idiot", "garden"], ["bananas", "iddiot", "ardent", "nananana", "at", "idiotic", "garden"]
+    expected = [[cosine(vector(a), vector(b)) ** 3 for b in known] for a in others]
+    landmarks = toxicity.Landmarks(known)
+    assert np.allclose(landmarks.kernel(others), expected, atol=1e-6)
+    # a long word counts as its most similar part; marks between letters change nothing
+    long = "gardener" * 12 + "idiot"
+    parts = [long[at : at + 40] for at in range(0, len(long) - 20, 20)]
+    assert np.allclose(landmarks.kernel([long])[0], landmarks.kernel(parts).max(axis=0))
+    assert np.allclose(landmarks.kernel(["i.d.i.o.t"])[0, 1], 1)
+    assert landmarks.kernel(["", "...", "\ud800"]).sum() == 0
+
+
 def test_toxicity_on_held_out_documents(spark, docs, empty, small_dir):
     folder = os.path.join(os.path.dirname(small_dir), "sf0.1")
     table, labels = (spark.read.parquet(os.path.join(folder, f"{t}.parquet")) for t in ("documents", "labels"))
     model = toxicity.fit(table.where("doc_id % 5 != 0"), labels)
     scored = toxicity.with_toxicity(table.where("doc_id % 5 = 0").join(labels, "doc_id"), model).select("toxic", "toxicity", "lang").collect()
-    assert np.mean([bool(toxic) == (score >= 0.5) for toxic, score, _ in scored]) > 0.95
+    assert np.mean([bool(toxic) == (score >= 0.5) for toxic, score, _ in scored]) > 0.97
     for lang in ("de", "en", "es", "fr"):
         assert np.mean([score >= 0.5 for toxic, score, own in scored if toxic and own == lang]) > 0.6, lang
     # made-up sentences: an insult as it is, spelled out, with characters between, and none
