@@ -37,6 +37,8 @@ RIDGE = 1.0
 HELD_OUT = 0.3
 #: So many sentences tell whether a text is toxic: one alone can have a doubtful word by chance, and long texts have many such.
 WORST = 3
+#: A clean text called toxic is as bad as so many toxic ones missed.
+FALSE_ALARM = 2.0
 #: How far apart the logits of average toxic and clean texts are.
 SHARPNESS = 10.0
 #: Training reads this many toxic and twice as many clean documents at most, and of each so many sentences from its whole text.
@@ -252,7 +254,7 @@ def train(texts: list[str], toxic: list[int], langs: list[str | None] | None = N
     if 0 < label.sum() < len(label):
         order = np.argsort(margin, kind="stable")
         margin, label, share = margin[order], label[order], share[order]
-        missed = np.append(0, np.cumsum(share * label)) + np.append(np.cumsum((share * (1 - label))[::-1])[::-1], 0)
+        missed = np.append(0, np.cumsum(share * label)) + FALSE_ALARM * np.append(np.cumsum((share * (1 - label))[::-1])[::-1], 0)
         cuts = np.flatnonzero(np.append(True, np.diff(margin) > 0))[1:]  # only between different margins
         if len(cuts):
             best = cuts[np.argmin(missed[cuts])]
