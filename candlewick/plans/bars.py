@@ -11,8 +11,10 @@ from candlewick.functions.columns import BAR_VALUES
 from candlewick.operators import bars as B
 from candlewick.operators import indicators as I
 from candlewick.operators import market as M
+from candlewick.operators.screening import with_reference_prices
 from candlewick.operators.similar import similar_windows
 from candlewick.plans.common import current, hourly_bars, table
+from candlewick.session import run_folder
 
 AS_OF = dt.datetime(2025, 6, 30, tzinfo=dt.timezone.utc)
 
@@ -50,6 +52,16 @@ def bars_from_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.bars_from_trades(table(spark, data_dir, "ticks"))
 
 
+def screen_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trades with a misprinted price, set aside in a quarantine table; hourly bars of all others are written too."""
+    folder = run_folder(spark, "screened_trades")
+    with_reference_prices(ticks_load(spark, data_dir)).write.parquet(f"{folder}/trades")
+    screened = spark.read.parquet(f"{folder}/trades")
+    B.bars_from_trades(screened.where("not bad_print")).write.parquet(f"{folder}/bars")
+    screened.where("bad_print").select("tick_id", "symbol", "ts", "price", "reference_price").write.parquet(f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/quarantine")
+
+
 def interval_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars from raw trades at all 13 intervals, from one minute to three months."""
     return B.interval_bars(table(spark, data_dir, "ticks"))

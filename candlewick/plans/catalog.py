@@ -8,6 +8,7 @@ JOBS = {
     "bars_current": bars.bars_current,
     "bars_scan": bars.bars_scan,
     "ticks_load": bars.ticks_load,
+    "screen_trades": bars.screen_trades,
     "bars_from_ticks": bars.bars_from_ticks,
     "interval_bars": bars.interval_bars,
     "bollinger_latest": bars.bollinger_latest,
@@ -30,6 +31,7 @@ JOBS = {
     "atr": indicators.atr,
     "indicator_periods": indicators.indicator_periods,
     "indicator_catalog": indicators.indicator_catalog,
+    "feature_drift": indicators.feature_drift,
     "all_indicators": indicators.all_indicators,
     "signal_indicators": indicators.signal_indicators,
     "momentum_indicators": indicators.momentum_indicators,
@@ -92,6 +94,7 @@ JOBS = {
     "regime_predict": models.regime_predict,
     "silhouette_sampled": models.silhouette_sampled,
     "cluster_comparison": models.cluster_comparison,
+    "return_forecast": models.return_forecast,
     "register_symbol_models": models.register_symbol_models,
     "segment_dtw_silhouette": models.segment_dtw_silhouette,
     "strategy_report": report.strategy_report,
@@ -106,6 +109,9 @@ KEYS = {
     "bars_current": ("symbol", "bar_interval", "ts"),
     "bars_scan": ("symbol", "bar_interval", "ts"),
     "ticks_load": ("tick_id",),
+    "screen_trades": ("tick_id",),
+    "feature_drift": ("symbol", "indicator"),
+    "return_forecast": ("symbol", "ts"),
     "bars_from_ticks": ("symbol", "ts"),
     "interval_bars": ("bar_interval", "symbol", "ts"),
     "bollinger_latest": ("symbol",),

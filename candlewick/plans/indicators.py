@@ -11,6 +11,7 @@ from candlewick.functions.columns import BAR_VALUES, series_window
 from candlewick.operators import features as FE
 from candlewick.operators import indicators as I
 from candlewick.operators import periods as P
+from candlewick.operators.drift import distribution_shift
 from candlewick.operators.feature_prep import LEAST_FILLED
 from candlewick.operators.recurrences import with_recurrences
 from candlewick.plans.common import hourly_bars
@@ -125,6 +126,15 @@ def all_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return FE.all_indicators(hourly_bars(spark, data_dir))
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each symbol's indicators have moved in its last fifth of bars from those before, to see which models need a refit."""
+    place, n = F.row_number().over(series_window()), F.count("*").over(Window.partitionBy("symbol"))
+    table = all_indicators(spark, data_dir).withColumn("old", place <= F.floor(n * 4 / 5))
+    told = list(I.DESCRIPTIONS)
+    long = table.select("symbol", "old", *(F.col(c).cast("double").alias(c) for c in told)).unpivot(["symbol", "old"], told, "indicator", "value")
+    return distribution_shift(long)
+
+
 def signal_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eleven indicator columns used for trading decisions."""
     return FE.indicator_view(all_indicators(spark, data_dir), "signal")

@@ -27,6 +27,11 @@ unique_ticks AS (
   SELECT tick_id, min(symbol) AS symbol, min(ts) AS ts, min(price) AS price, min(size) AS size
   FROM ticks GROUP BY tick_id
 ),
+numbered_trades AS (
+  SELECT tick_id, symbol, ts, price, coalesce(price > 0 AND NOT isnan(price), false) AS valid,
+         count(*) FILTER (coalesce(price > 0 AND NOT isnan(price), false)) OVER (PARTITION BY symbol ORDER BY ts, tick_id ROWS UNBOUNDED PRECEDING) AS number
+  FROM unique_ticks
+),
 tick_bars AS (
   SELECT symbol, date_trunc('hour', ts) AS ts,
          arg_min(price, (ts, tick_id)) AS open, max(price) AS high, min(price) AS low,
