@@ -22,7 +22,7 @@ from candlewick.session import ensure_checkpoint_dir, ship_code
 K1, B = 1.2, 0.75
 #: Bytes of text in a shard, and documents in a block of the index.
 SHARD_BYTES, BLOCK = 48 << 20, 32
-#: Blocks that are scored first, to find a threshold for the others.
+#: Blocks that are scored first, to find a threshold for the others; each further batch is four times as large and raises it.
 FIRST_BLOCKS = 24
 
 
@@ -74,7 +74,10 @@ class ShardIndex:
         order = np.argsort(-bound)
         scores = np.zeros(len(self.keys))
         least = 0.0
-        for some in (order[:FIRST_BLOCKS], order[FIRST_BLOCKS:]):
+        start, many = 0, FIRST_BLOCKS
+        while start < len(order) and bound[order[start]] >= max(least, 1e-12):
+            some = order[start : start + many]
+            start, many = start + many, many * 4
             wanted = np.zeros(len(bound), bool)
             wanted[some] = bound[some] >= max(least, 1e-12)
             own = wanted[blocks]
@@ -91,24 +94,23 @@ class ShardIndex:
 
 
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial document counts of terms, with the number of words under a null term."""
+    """Partial document counts of terms, each with the key of one document that holds it."""
 
-    def counted(found: list[np.ndarray], words: int) -> pa.RecordBatch:
-        term, n = np.unique(np.concatenate(found), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array([None, *term.tolist()], pa.int64()), pa.array([words, *n.tolist()], pa.int64())], ["term", "n"])
+    def counted(found: list[np.ndarray], keys: list[int]) -> pa.RecordBatch:
+        term, first, n = np.unique(np.concatenate(found), return_index=True, return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in (term, n, np.repeat(keys, [len(f) for f in found])[first])], ["term", "n", "holder"])
 
-    found, words, held = [], 0, 0
+    found, keys, held = [], [], 0
     for batch in batches:
-        for text in batch["text"]:
-            own, n = terms(text.as_py())
-            found.append(own)
-            words += int(n.sum())
-            held += len(own)
+        for key, text in zip(batch["key"], batch["text"]):
+            found.append(terms(text.as_py())[0])
+            keys.append(key.as_py())
+            held += len(found[-1])
             if held > 4_000_000:
-                yield counted(found, words)
-                found, words, held = [], 0, 0
-    if found:
-        yield counted(found, words)
+                yield counted(found, keys)
+                found, keys, held = [], [], 0
+    if held:
+        yield counted(found, keys)
 
 
 def _terms_of(texts: pa.Array) -> pa.Array:
@@ -157,15 +159,15 @@ def similar_texts(docs: DataFrame, queries: DataFrame, k: int = 10, key: str = "
     ship_code(spark)
     slim = lambda rows: rows.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).where("key is not null")
     own, asked = slim(docs), slim(queries)
-    counts = own.select("text").mapInArrow(_document_counts, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
-    counts = counts.where("n > 1 or term is null").checkpoint()
-    size = own.agg(F.count("*").alias("documents"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")).first()
-    words = counts.where("term is null").agg(F.sum("n")).first()[0] or 0
-    mean_length = max(words / max(size["documents"], 1), 1e-9)
+    counts = own.mapInArrow(_document_counts, "term long, n long, holder long").groupBy("term").agg(F.sum("n").alias("n"), F.min("holder").alias("holder"))
+    total = lambda sizes: F.coalesce(F.sum(sizes), F.lit(0))
+    size = own.agg(F.count("*").alias("documents"), total(F.octet_length("text")).alias("bytes"), total(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))).alias("words")).first()
+    mean_length = max(size["words"] / max(size["documents"], 1), 1e-9)
     shards = size["bytes"] // SHARD_BYTES + 1
     weight = F.log(1 + (size["documents"] - F.col("n") + 0.5) / (F.col("n") + 0.5))
     each = asked.select("key", F.explode(F.arrow_udf(_terms_of, "array<long>")("text")).alias("term"))
-    weighted = each.join(counts, "term").groupBy("key").agg(F.collect_list(F.struct("term", weight.alias("weight"))).alias("t"))
+    shared = each.join(counts, "term").where("n > 1 or holder != key")  # a query's own document is no match
+    weighted = shared.groupBy("key").agg(F.collect_list(F.struct("term", weight.alias("weight"))).alias("t"))
     everywhere = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long")))
     nothing = lambda kind: F.lit(None).cast(kind)
     rows = own.select(
@@ -176,7 +178,7 @@ def similar_texts(docs: DataFrame, queries: DataFrame, k: int = 10, key: str = "
         everywhere.alias("shard"), "key", F.lit(True).alias("is_query"), nothing("string").alias("text"),
         F.col("t.term").alias("terms"), F.col("t.weight").alias("weights"),
     )
-    dealt = rows.unionByName(asked_rows).repartitionByRange(shards, "shard").sortWithinPartitions("shard", "is_query")
+    dealt = rows.unionByName(asked_rows).repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("shard", "is_query")
     found = dealt.mapInArrow(_search(k, mean_length), "query_id long, key long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "key")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", F.col("key").alias(key), "score")

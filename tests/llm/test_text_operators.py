@@ -179,7 +179,7 @@ def test_search_matches_scoring_every_document(docs, empty):
     lists = {i: (t or "").lower().encode().split() for i, t in enumerate(TEXTS)}
     all_docs = [*lists.items(), (6, lists[6])]
     mean = sum(len(w) for _, w in all_docs) / len(all_docs)
-    df = {w: sum(w in own for own in (set(o) for _, o in all_docs)) for w in set(lists[3]) | {w for _, o in all_docs for w in o}}
+    df = Counter(w for _, own in all_docs for w in set(own))
     idf = lambda w: math.log(1 + (len(all_docs) - df[w] + 0.5) / (df[w] + 0.5))
     asked = docs.where("doc_id % 5 = 0").dropDuplicates(["doc_id"])
     found: dict = {}
@@ -189,10 +189,13 @@ def test_search_matches_scoring_every_document(docs, empty):
         scores = []
         for i, own in all_docs:
             tf = {w: own.count(w) for w in set(lists[q]) & set(own)}
-            score = sum(idf(w) * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * len(own) / mean)) for w, n in tf.items() if df[w] > 1)
+            score = sum(idf(w) * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * len(own) / mean)) for w, n in tf.items())
             if i != q and score > 0:
                 scores.append(score)
         assert np.allclose(found.get(q, []), sorted(scores, reverse=True)[:4], rtol=1e-5)
+    # a query from outside the table finds the one document that holds its word
+    outside = docs.sparkSession.createDataFrame([(-1, "nowhere 日本語")], "doc_id long, text string")
+    assert [r["doc_id"] for r in search.similar_texts(docs, outside).collect()] == [TEXTS.index("中文 日本語 don't  12'll\té")]
     assert search.similar_texts(empty, empty).count() == 0
 
 
