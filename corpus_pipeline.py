@@ -17,17 +17,24 @@ from candlewick.session import run_folder
 LEAST_LANGUAGE_SCORE = 0.35
 
 
+def _unused(docs: DataFrame) -> str:
+    """A column name longer than all that ``docs`` has, so it clashes with none."""
+    return "_" * (max(map(len, docs.columns)) + 1)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that are more likely clean than toxic, by a machine trained on the labelled ones."""
     model = toxicity.fit(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return toxicity.with_toxicity(docs, model, to="_toxicity").where("_toxicity < 0.5").select(*docs.columns)
+    score = _unused(docs)
+    return toxicity.with_toxicity(docs, model, to=score).where(F.col(score) < 0.5).select(*docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with letters in a language that the network recognises; all with letters if none has a language to learn from."""
     model = languages.fit(docs)
-    named = languages.with_language(docs, model, to="_language")
-    known = F.col("_language.score") >= LEAST_LANGUAGE_SCORE if model else F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    found = _unused(docs)
+    named = languages.with_language(docs, model, to=found)
+    known = F.col(found)["score"] >= LEAST_LANGUAGE_SCORE if model else F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     return named.where(known).select(*docs.columns)
 
 
