@@ -9,6 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from candlewick.llm import bpe, embeddings, languages, lengths, licences, packing, search, sharding, simhash, toxicity
@@ -73,6 +74,13 @@ def test_close_fingerprints_match_all_pairs(spark, distance):
     assert sorted(map(tuple, found)) == sorted(near)
 
 
+def test_fingerprint_variants_are_never_broadcast(spark):
+    prints = spark.range(500).select(F.xxhash64("id").alias("p")).distinct()
+    found = simhash.close_pairs(prints, 3)
+    found.collect()
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+
+
 def test_near_copies_share_a_component(docs, empty):
     found = {r["doc_id"]: r for r in simhash.near_duplicates(docs).collect()}
     assert found[6]["component_id"] == found[7]["component_id"] == 6
