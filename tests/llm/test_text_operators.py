@@ -81,6 +81,12 @@ def test_fingerprint_variants_are_never_broadcast(spark):
     assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
 
 
+def test_fingerprint_variants_are_made_in_many_tasks(spark):
+    found = simhash.close_pairs(spark.range(500), 3)
+    assert found.collect()
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+
+
 def test_near_copies_share_a_component(docs, empty):
     found = {r["doc_id"]: r for r in simhash.near_duplicates(docs).collect()}
     assert found[6]["component_id"] == found[7]["component_id"] == 6
