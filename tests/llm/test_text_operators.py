@@ -7,6 +7,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -291,3 +292,20 @@ def test_toxicity_on_held_out_documents(spark, docs, empty, small_dir):
     assert plain == spelled == dotted > clean
     assert all(r["toxicity"] < 0.5 for r in toxicity.with_toxicity(docs, model).where("doc_id < 4").collect())
     assert toxicity.fit(empty, labels.limit(0)) is None
+
+
+def test_search_indexes_a_shard_in_parts(monkeypatch):
+    rng = np.random.default_rng(5)
+    texts = [" ".join(f"w{i}" for i in rng.zipf(1.4, 30) % 60) for _ in range(200)]
+    asked = [(search.terms(text)[0], 1.0 + search.terms(text)[0] % 7) for text in texts]
+    rows = [(0, key, False, text, None, None) for key, text in enumerate(texts)]
+    rows += [(0, key, True, None, words, weights) for key, (words, weights) in enumerate(asked)]
+    kinds = (pa.int64(), pa.int64(), pa.bool_(), pa.string(), pa.list_(pa.int64()), pa.list_(pa.float64()))
+    batch = pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["shard", "key", "is_query", "text", "terms", "weights"])
+    whole = pa.Table.from_batches(search._search(5, 30.0)(iter([batch])))
+    sizes, build = [], search.ShardIndex
+    monkeypatch.setattr(search, "PART", 300)
+    monkeypatch.setattr(search, "ShardIndex", lambda keys, found, mean: sizes.append(sum(len(t) for t, _ in found)) or build(keys, found, mean))
+    parts = pa.Table.from_batches(search._search(5, 30.0)(iter([batch])))
+    assert len(sizes) > 5 and max(sizes) < 330
+    assert parts.equals(whole) and len(whole) == 1000
