@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from candlewick.llm import bpe, embeddings, languages, lengths, licences, packing, search, sharding, simhash, toxicity
 from candlewick.llm.components import connected_components
-from candlewick.llm.tokens import PATTERN, read_ranks, tokenizer_file
+from candlewick.llm.tokens import PATTERN, TextEncoder, read_ranks, tokenizer_file
 
 SCHEMA = "doc_id long, text string, lang string, source string, key string, size string, fingerprint string"
 
@@ -147,6 +147,22 @@ def test_byte_pairs_match_and_decode(docs, empty):
     assert bpe.with_decoded(bpe.with_token_ids(empty)).count() == 0
 
 
+def test_new_words_are_encoded_side_by_side(monkeypatch):
+    ranks = read_ranks(tokenizer_file(bpe.VOCABULARY))
+    known = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    coder = bpe.BytePairCoder(ranks)
+    alone = []
+    monkeypatch.setattr(coder, "encode_piece", lambda piece, encode=coder.encode_piece: alone.append(piece) or encode(piece))
+    rng = random.Random(4)
+    # texts of random letters, made up so that nearly every word is new
+    texts = [" ".join("".join(rng.choices("aeinrstßéñ愛.,7'\n", k=rng.randint(1, 14))).strip() or "a" for _ in range(200)) for _ in range(30)]
+    texts += [None, "", " a", "a  b", "x \n y", "foo ", "ab" * 60 + " " + "é" * 90]
+    found = TextEncoder(coder.encode, coder.encode_words).id_lists(pa.array(texts))
+    assert found.to_pylist() == [known.encode_ordinary(t or "") for t in texts]
+    assert len(alone) < 200
+    assert [b.as_py().decode() for b in coder.decode_lists(found)] == [t or "" for t in texts]
+
+
 def test_context_limits_match_the_lengths(docs, empty):
     own = sorted(r[0] for r in lengths.with_token_count(docs).select("n_tokens").collect())
     limits = lengths.context_limits(lengths.length_histogram(docs))
