@@ -1,11 +1,13 @@
 """K-means and Gaussian mixtures fitted to every symbol's own points, all symbols at once.
 
-Points lie in blocks that stay where they are. In each round every block is
-compared with the current parameters of its symbol, for all starts together,
-and gives sums; the sums of a symbol's blocks give its next parameters. So a
-round is one Spark job, whatever the number of symbols and starts, and a
-symbol with very many points is spread over tasks. A symbol that has converged
-is left alone, so its result doesn't depend on the others.
+Points lie in blocks. In each round every block is compared with the current
+parameters of its symbol, for all starts together, and gives sums; the sums of
+a symbol's blocks give its next parameters. A symbol whose points fit in one
+block goes through all its rounds within one task, so neither its points nor
+its parameters move between rounds. For symbols with more points a round is one
+Spark job, whatever their number, and their blocks are spread over tasks. A
+symbol that has converged is left alone, so its result doesn't depend on the
+others.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from candlewick.session import ensure_checkpoint_dir, ship_code
 
 #: Points in a block.
 BLOCK = 10_000
+#: Tasks per core over which symbols with one block are spread.
+TASKS_PER_CORE = 8
 #: Added to every variance of a mixture, as features that follow from each other leave none in some direction.
 RIDGE = 1e-6
 STATE = "symbol string, n long, d int, params binary, scores binary, done boolean"
@@ -97,7 +101,25 @@ def _rounds(blocks: DataFrame, state: DataFrame, sums: Callable, update: Callabl
 
         return renew
 
-    state = state.checkpoint()
+    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            for row in b.itertuples(index=False):
+                x = np.frombuffer(row.x).reshape(-1, row.d)
+                params, scores = np.frombuffer(row.params).reshape(starts, k, -1).copy(), np.frombuffer(row.scores).copy()
+                for start in range(starts):  # one that has converged needs no more rounds
+                    own, done = slice(start, start + 1), row.done
+                    for number in range(most):
+                        if done:
+                            break
+                        params[own], scores[own], done = update(sums(x, params[own]), params[own], scores[own], int(row.n), int(row.d), number == most - 1)
+                yield pd.DataFrame([(row.symbol, row.n, row.d, _packed(params), _packed(scores), True)], columns=["symbol", "n", "d", "params", "scores", "done"])
+
+    several = blocks.where("block > 0").select("symbol").distinct()
+    # a symbol is little data but much work, so symbols are dealt to many tasks
+    tasks = TASKS_PER_CORE * blocks.sparkSession.sparkContext.defaultParallelism
+    alone = blocks.join(several, "symbol", "left_anti").select("symbol", "x").join(state, "symbol").repartition(tasks, "symbol").mapInPandas(finish, STATE)
+    blocks = blocks.join(several, "symbol", "left_semi")
+    state = alone.unionByName(state.join(several, "symbol", "left_semi")).checkpoint()
     for number in range(most):
         going = state.where("not done")
         if going.isEmpty():
@@ -132,8 +154,8 @@ def _log_densities(x: np.ndarray, params: np.ndarray) -> np.ndarray:
     logs = []
     for p in params:
         root = np.linalg.cholesky(p[1 + d :].reshape(d, d))
-        white = np.linalg.solve(root, (x - p[1 : 1 + d]).T)
-        logs.append(np.log(max(p[0], 1e-300)) - 0.5 * (d * np.log(2 * np.pi) + (white**2).sum(0)) - np.log(np.diag(root)).sum())
+        white = (x - p[1 : 1 + d]) @ np.linalg.inv(root).T
+        logs.append(np.log(max(p[0], 1e-300)) - 0.5 * (d * np.log(2 * np.pi) + np.einsum("nd,nd->n", white, white)) - np.log(np.diag(root)).sum())
     return np.column_stack(logs)
 
 
@@ -149,7 +171,7 @@ def _mixture_sums(x: np.ndarray, params: np.ndarray) -> np.ndarray:
         logs = _log_densities(x, start)
         whole = _log_sums(logs)
         share = np.exp(logs - whole[:, None])
-        second = np.einsum("nk,nd,ne->kde", share, x, x, optimize=True).reshape(len(start), -1)
+        second = np.array([((x * own[:, None]).T @ x).ravel() for own in share.T])
         out.append(np.column_stack([share.sum(0), share.T @ x, second, np.full(len(start), whole.sum())]))
     return np.array(out)
 

@@ -48,3 +48,15 @@ def test_mixture_scores_are_the_likelihood_of_its_parameters(planted):
             density += w * np.exp(-0.5 * np.einsum("nd,de,ne->n", off, np.linalg.inv(cov), off)) / np.sqrt((2 * np.pi) ** 3 * np.linalg.det(cov))
         assert np.isclose(-r["score"], np.log(density).sum(), rtol=1e-6) and np.isclose(sum(r["weights"]), 1)
         assert np.allclose(sorted(np.array(r["means"])[:, 1]), sorted([0, "AB".index(symbol), 9]), atol=0.4)
+
+
+def test_symbols_with_one_block_need_no_job_per_round(spark, planted):
+    _, points = planted
+    blocks = SF.point_blocks(points)
+    jobs = {}
+    for most in (2, 60):
+        spark.sparkContext.setJobGroup(f"fits-{most}", "fits")
+        assert SF.fit_mixture_each(blocks, k=3, starts=3, most=most).count() == 2
+        jobs[most] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"fits-{most}"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs[60] <= jobs[2] + 2
